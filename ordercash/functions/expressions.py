@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 
 LEDGER_MONEY = "decimal(38,6)"
 
-# Accepted layouts of a period date stored as text: day/month/year, ISO, and
-# compact, each optionally followed by a space and a 24-hour time.
-_TIME = r"(?: (\d{2}):(\d{2}):(\d{2}))?"
-DATE_LAYOUTS: tuple[tuple[str, tuple[int, int, int]], ...] = (
-    (r"^(\d{2})/(\d{2})/(\d{4})" + _TIME + "$", (3, 2, 1)),  # dd/MM/yyyy
-    (r"^(\d{4})-(\d{2})-(\d{2})" + _TIME + "$", (1, 2, 3)),  # yyyy-MM-dd
-    (r"^(\d{4})(\d{2})(\d{2})" + _TIME + "$", (1, 2, 3)),  # yyyyMMdd
-)
+# Accepted layouts of a period date stored as text: dd/MM/yyyy, yyyy-MM-dd and
+# yyyyMMdd, each optionally followed by a space and HH:mm:ss. Texts are first
+# rewritten to the ISO layout, then checked against it.
+DAY_FIRST = (r"^(\d{2})/(\d{2})/(\d{4})", "$3-$2-$1")
+COMPACT = (r"^(\d{4})(\d{2})(\d{2})", "$1-$2-$3")
+ISO_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
 # Date that blank period text stands for in the source system.
 BLANK_DATE = dt.datetime(1900, 1, 1)
 
@@ -63,28 +61,26 @@ def clean_text(value: Column) -> Column:
     return F.regexp_replace(value, r"^\s+|\s+$", "")
 
 
-def _date_from_layout(text: Column, pattern: str, order: tuple[int, int, int]) -> Column:
-    def part(group: int) -> Column:
-        found = F.regexp_extract(text, pattern, group)
-        return F.when(found == "", F.lit(0)).otherwise(found.cast("int"))
-
-    year, month, day = (part(i) for i in order)
-    hour, minute, second = part(4), part(5), part(6)
-    return F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-
-
 def period_date(value: Column) -> Column:
     """A period attribute text read as a timestamp without time zone.
 
-    Trimmed text in one of ``DATE_LAYOUTS``; blank text is 1900-01-01 00:00:00;
-    anything else, impossible dates included, is NULL. Parsing is by pattern,
-    so no session time zone can shift the result.
+    Trimmed text in one of the accepted layouts; blank text is 1900-01-01
+    00:00:00; anything else, impossible dates included, is NULL. Parsing is by
+    pattern and fixed positions, so no session time zone can shift the result.
     """
     text = clean_text(value)
-    parsed = F.lit(None).cast("timestamp_ntz")
-    for pattern, order in reversed(DATE_LAYOUTS):
-        parsed = F.when(text.rlike(pattern), _date_from_layout(text, pattern, order)).otherwise(parsed)
-    return F.when(text == "", F.lit(BLANK_DATE).cast("timestamp_ntz")).otherwise(parsed)
+    iso = F.regexp_replace(F.regexp_replace(text, *DAY_FIRST), *COMPACT)
+
+    def part(pos: int, length: int) -> Column:
+        return F.substring(iso, pos, length).cast("int")
+
+    has_time = F.length(iso) > 10
+    hour, minute, second = (F.when(has_time, part(p, 2)).otherwise(F.lit(0)) for p in (12, 15, 18))
+    parsed = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), hour, minute, second)
+    return (
+        F.when(text == "", F.lit(BLANK_DATE).cast("timestamp_ntz"))
+        .when(iso.rlike(ISO_TEXT), parsed)
+    )
 
 
 def period_date_readable(value: Column) -> Column:
