@@ -101,9 +101,8 @@ def contract_amount(value: Column) -> Column:
 
 
 def contract_amount_readable(value: Column) -> Column:
-    """True when the amount text is blank or reads as a decimal number."""
-    text = F.regexp_replace(clean_text(value), ",", ".")
-    return (text == "") | text.rlike(DECIMAL_TEXT)
+    """True when the amount text is blank or reads as a ``decimal(12,2)`` amount."""
+    return (clean_text(value) == "") | contract_amount(value).isNotNull()
 
 
 def code_id_text(value: Column) -> Column:

@@ -1,9 +1,10 @@
 -- The yearly order report, computed the way the source report does it: every
 -- order joined to every family link and every attribute row, then grouped on
 -- the order and the visible values, summing the ledger rows joined to it.
--- Parameters: the year; the structure (NULL: the units of the user); the
--- ledger query of that year and structure, used as a subquery.
+-- Parameters: the list of years; a condition choosing the orders; a condition
+-- choosing the ledger rows an order's unit sees; extra leading columns.
 WITH ledger AS (${ledger}),
+years AS (SELECT unnest(${years}) AS y),
 typed AS (
     SELECT entity_id, attribute_id, value,
            CASE WHEN tv = '' THEN TIMESTAMP '1900-01-01 00:00:00'
@@ -60,8 +61,9 @@ joined AS (
            CASE WHEN cde.billed_id <> cde.served_id THEN 'Oui' ELSE 'Non' END AS subro,
            billed.cat AS tiers_cat, billed.siret AS tiers_siret, billed.nom AS tiers_nom,
            a43.value AS v43, a43.amt AS montant_marche, dom.text1 AS domaine, cde.total,
-           l.scheduled, l.invoiced, l.paid
+           l.scheduled, l.invoiced, l.paid, yr.y AS fiscal_year, cde.structure_id AS order_structure_id
     FROM trade_doc cde
+    CROSS JOIN years yr
     JOIN cls ON cls.product_id = cde.product_id
     JOIN pp served ON served.party_id = cde.served_id
     JOIN pp billed ON billed.party_id = cde.billed_id
@@ -78,15 +80,13 @@ joined AS (
     LEFT JOIN typed a43 ON a43.entity_id = cde.doc_id AND a43.attribute_id = 43
     LEFT JOIN typed a33 ON a33.entity_id = cde.doc_id AND a33.attribute_id = 33
     LEFT JOIN code_list dom ON dom.code_id = a33.dom_id
-    LEFT JOIN ledger l ON l.order_id = cde.doc_id
+    LEFT JOIN ledger l ON l.order_id = cde.doc_id AND l.fiscal_year = yr.y AND ${ledger_match}
     WHERE cde.doc_type = 1400002 AND cde.disabled = 0
       AND cde.status_id IS NOT NULL AND cde.status_id NOT IN (1400029, 1405149)
-      AND ((${structure_id} IS NOT NULL AND cde.structure_id = ${structure_id})
-        OR (${structure_id} IS NULL AND cde.structure_id IN (
-              SELECT structure_id FROM org_unit WHERE list_contains(viewer_ids, ${user_id}))))
-      AND ${year} BETWEEN year(a34.d) AND year(a35.d)
+      AND ${order_scope}
+      AND yr.y BETWEEN year(a34.d) AND year(a35.d)
 )
-SELECT any_value(code_structure) AS CODE_STRUCTURE, CAST(${year} AS VARCHAR) AS ANNEE,
+SELECT ${extra_columns} any_value(code_structure) AS CODE_STRUCTURE, CAST(fiscal_year AS VARCHAR) AS ANNEE,
        fam_code AS CODE_FAMILLE, fam_label AS LIB_FAMILLE, ss_code AS CODE_SS_FAM, ss_label AS LIB_SS_FAMILLE,
        any_value(product_code) AS CODE_PRODUIT, any_value(theme_code) AS CODE_TYPOLOGIE_PRODUIT,
        any_value(theme_label) AS TYPOLOGIE_PRODUIT, any_value(action) AS ACTION, any_value(lib_action) AS LIB_ACTION,
@@ -103,5 +103,5 @@ SELECT any_value(code_structure) AS CODE_STRUCTURE, CAST(${year} AS VARCHAR) AS
        CAST(sum(invoiced) AS DECIMAL(38,6)) AS MONTANT_FACTURE_EX,
        CAST(sum(paid) AS DECIMAL(38,6)) AS MONTANT_REGLE_EX
 FROM joined
-GROUP BY doc_id, fam_code, fam_label, ss_code, ss_label, v34, v35, v43, domaine
+GROUP BY fiscal_year, doc_id, fam_code, fam_label, ss_code, ss_label, v34, v35, v43, domaine
 ORDER BY CODE_PRODUIT NULLS FIRST, REF_COMMANDE NULLS FIRST
