@@ -24,15 +24,17 @@ pre-aggregated to (year, order, invoice line) pairs *before* the invoice side
 is joined, so a heavily billed invoice line reaches the invoice join as a few
 pair rows instead of all its instalments. Uninvoiced instalments (NULL link)
 are split off before any join on the link, so their shared NULL key never
-lands in one shuffle partition. ``n`` is a grouped sum joined back on the same
-keys, so no window buffers a hot line.
+lands in one shuffle partition. ``n`` is a window sum over the pairs of one
+invoice line and year: the join on the invoice line already clusters them, so
+it needs no further shuffle, and a window group holds only the orders one line
+bills (already aggregated), which Spark spills to disk if it ever grows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercash.codes import CODES, Codes
@@ -196,9 +198,9 @@ def ledger_detail(t: Tables, years: Iterable[int] | None = None, codes: Codes =
         .agg(F.count(one).alias("m"), F.sum("amount").alias("A"))
         .join(billing_line_facts(t, codes), "invoice_line_id")
     )
-    per_line = pairs.groupBy("fiscal_year", "invoice_line_id").agg(F.sum("m").alias("n"))
+    line_year = Window.partitionBy("invoice_line_id", "fiscal_year")
     m, n, k, L = (F.col(c) for c in ("m", "n", "k", "L"))
-    invoiced = pairs.join(per_line, ["fiscal_year", "invoice_line_id"]).select(
+    invoiced = pairs.withColumn("n", F.sum("m").over(line_year)).select(
         "fiscal_year",
         "order_id",
         "order_structure_id",

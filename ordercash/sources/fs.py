@@ -21,6 +21,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def fingerprint(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
+    """(path, length, modification time) of a file or folder; None when it does not exist.
+
+    A folder's length and time are those of its content summary, so adding or
+    replacing a file changes the fingerprint.
+    """
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return None
+    status = fs.getFileStatus(p)
+    if status.isDirectory():
+        summary = fs.getContentSummary(p)
+        stamp = max((int(f.getModificationTime()) for f in fs.listStatus(p)), default=0)
+        return (path, int(summary.getLength()), stamp)
+    return (path, int(status.getLen()), int(status.getModificationTime()))
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write into ``folder`` completed (its ``_SUCCESS`` marker exists)."""
     return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")

@@ -14,8 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordercash.sources.fs import fingerprint
 from ordercash.sources.schemas import REFERENCE_TABLES, SCHEMAS
 
+# Files already checked against their declared schema, and reference-table row
+# counts, keyed by file fingerprint: a file that changes is checked again.
+_CHECKED: set[tuple] = set()
+_ROW_COUNTS: dict[tuple, int] = {}
+
 
 class SchemaMismatch(ValueError):
     """A source file's columns or types differ from the declared schema."""
@@ -33,9 +39,12 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, path: str, schema: StructType, check: bool = True) -> DataFrame:
     """Read Parquet at ``path`` with ``schema``; fail if the files declare another shape."""
     if check:
-        found = spark.read.parquet(path).schema
-        if _shape(found) != _shape(schema):
-            raise SchemaMismatch(f"{path}: expected {_shape(schema)}, found {_shape(found)}")
+        key = (fingerprint(spark, path), tuple(_shape(schema)))
+        if key not in _CHECKED:
+            found = spark.read.parquet(path).schema
+            if _shape(found) != _shape(schema):
+                raise SchemaMismatch(f"{path}: expected {_shape(schema)}, found {_shape(found)}")
+            _CHECKED.add(key)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -52,6 +61,7 @@ class Tables:
         self.root = root
         self.check = check
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._read_from_root: dict[str, bool] = {}
         self._ref_counts: dict[str, int] | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -61,20 +71,34 @@ class Tables:
             if self.root is None:
                 raise KeyError(f"table {name} was not given")
             self._frames[name] = read_table(self.spark, table_path(self.root, name), SCHEMAS[name], self.check)
+            self._read_from_root[name] = True
         return self._frames[name]
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     def reference_counts(self) -> dict[str, int]:
-        """Row counts of the reference tables, taken once in a single small job."""
+        """Row counts of the reference tables, taken in one small job and kept per file version."""
         if self._ref_counts is None:
-            counts = [
-                self.table(name).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
-                for name in REFERENCE_TABLES
-            ]
-            rows = reduce(DataFrame.unionByName, counts).collect()
-            self._ref_counts = {r["t"]: int(r["n"]) for r in rows}
+            keys = {}
+            if self.root is not None:
+                keys = {
+                    name: fingerprint(self.spark, table_path(self.root, name))
+                    for name in REFERENCE_TABLES
+                    if name not in self._frames or self._read_from_root.get(name)
+                }
+            known = {name: _ROW_COUNTS[k] for name, k in keys.items() if k is not None and k in _ROW_COUNTS}
+            missing = [name for name in REFERENCE_TABLES if name not in known]
+            if missing:
+                counts = [
+                    self.table(name).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
+                    for name in missing
+                ]
+                for r in reduce(DataFrame.unionByName, counts).collect():
+                    known[r["t"]] = int(r["n"])
+                    if keys.get(r["t"]) is not None:
+                        _ROW_COUNTS[keys[r["t"]]] = int(r["n"])
+            self._ref_counts = known
         return self._ref_counts
 
     def dim(self, name: str) -> DataFrame:
