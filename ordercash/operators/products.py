@@ -68,17 +68,20 @@ def classify_products(t: Tables) -> DataFrame:
     top = t.dim("family").select(
         F.col("family_id").alias("parent_id"), F.col("code").alias("CODE_FAMILLE"), F.col("label").alias("LIB_FAMILLE")
     )
+    themes = t.dim("code_list").select(
+        F.col("code_id").alias("theme_id"),
+        F.col("code").alias("CODE_TYPOLOGIE_PRODUIT"),
+        F.col("label").alias("TYPOLOGIE_PRODUIT"),
+    )
+    links = t.product.select(
+        "product_id", F.col("code").alias("CODE_PRODUIT"), "theme_id", F.explode_outer("family_ids").alias("family_id")
+    )
     classes = (
-        family_links(t)
-        .join(sub, "family_id", "left")
+        links.join(sub, "family_id", "left")
         .join(top, "parent_id", "left")
-        .groupBy("product_id", *CLASS_COLUMNS)
+        .groupBy("product_id", "CODE_PRODUIT", "theme_id", *CLASS_COLUMNS)
         .agg(F.count(F.lit(1)).alias("link_count"))
     )
-    themes = product_theme(t)
-    codes = t.product.select("product_id", F.col("code").alias("CODE_PRODUIT"))
-    return (
-        classes.join(codes, "product_id")
-        .join(themes.drop("theme_id"), "product_id")
-        .select("product_id", *CLASS_COLUMNS, "CODE_PRODUIT", "CODE_TYPOLOGIE_PRODUIT", "TYPOLOGIE_PRODUIT", "link_count")
+    return classes.join(themes, "theme_id", "left").select(
+        "product_id", *CLASS_COLUMNS, "CODE_PRODUIT", "CODE_TYPOLOGIE_PRODUIT", "TYPOLOGIE_PRODUIT", "link_count"
     )

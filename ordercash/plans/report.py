@@ -101,11 +101,16 @@ def orders_in_scope(t: Tables, year: int, structure_id: int | None = None, user_
     )
 
 
-def _attribute_counts(t: Tables, orders: DataFrame, codes: Codes) -> dict[str, DataFrame]:
-    """Per order, distinct texts of 34, 35 and 43 and distinct domains of 33, with row counts."""
+def _attribute_counts(t: Tables, order_ids: DataFrame, codes: Codes) -> dict[str, DataFrame]:
+    """Per order, distinct texts of 34, 35 and 43 and distinct domains of 33, with row counts.
+
+    Each branch filters on the attribute id, which Catalyst pushes into its
+    Parquet scan, so every branch reads and shuffles only its own attribute's
+    rows of the in-scope orders.
+    """
     counted = (
         attribute_rows(t, codes.report_attributes)
-        .join(orders.select(F.col("order_id").alias("entity_id")), "entity_id", "left_semi")
+        .join(order_ids.select(F.col("order_id").alias("entity_id")), "entity_id", "left_semi")
         .groupBy("entity_id", "attribute_id", "value")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
@@ -148,12 +153,13 @@ def report_rows(t: Tables, years: Iterable[int], mode: str, structure_id: int |
                 user_id: int | None = None, codes: Codes = CODES) -> DataFrame:
     """Report rows of ``years`` for one scope, unsorted, with ``year`` and ``scope_structure_id``."""
     years = sorted(set(int(y) for y in years))
-    orders = candidate_orders(t, mode, structure_id, user_id, codes).select(
+    candidates = candidate_orders(t, mode, structure_id, user_id, codes)
+    orders = candidates.select(
         "order_id", "structure_id", "product_id", "author_id", "billed_id", "served_id", "status_id",
         "reference", "version", "subject", "internal_ref", "external_ref", "total",
     )
     orders = attach_parties(orders, t, codes)
-    attrs = _attribute_counts(t, orders, codes)
+    attrs = _attribute_counts(t, candidates.select("order_id"), codes)
 
     combos = orders
     for key, name in (("start", "start_text"), ("end", "end_text"), ("amount", "amount_text")):
