@@ -180,23 +180,33 @@ def coverage_single(t: Tables, year: int, structure_id: int | None = None, codes
 
 
 def ledger_detail(t: Tables, years: Iterable[int] | None = None, codes: Codes = CODES,
-                  scoped: DataFrame | None = None) -> DataFrame:
-    """Ledger rows of the given years (all years when None), for every structure at once.
+                  scoped: DataFrame | None = None, structure_id: int | None = None) -> DataFrame:
+    """Ledger rows of the given years (all years when None).
 
     Columns: fiscal_year, order_id, order_structure_id, invoice_line_id,
     invoice_id, invoice_structure_id, n, scheduled, invoiced, paid. Invoiced rows
     carry their invoice line; each order's uninvoiced row has NULL line and n.
-    Restricting to a structure is ``scope_to_structure``; it never changes the
-    counts, because every instalment on one line shares that line's invoice.
+
+    With ``structure_id`` only the rows that structure sees are computed:
+    lines of its invoices, and uninvoiced instalments of its orders. Every
+    instalment on one line shares that line's invoice, so keeping or dropping
+    whole lines before the counts never changes ``n``; the test reaches the
+    header scans. Without it every structure is computed at once, and
+    ``scope_to_structure`` restricts the result the same way.
     """
     scoped = scoped if scoped is not None else scoped_instalments(t, years, codes)
     one = F.lit(1)
+    facts = billing_line_facts(t, codes)
+    unlinked = scoped.where(F.col("invoice_line_id").isNull())
+    if structure_id is not None:
+        facts = facts.where(F.col("invoice_structure_id") == structure_id)
+        unlinked = unlinked.where(F.col("order_structure_id") == structure_id)
 
     pairs = (
         scoped.where(F.col("invoice_line_id").isNotNull())
         .groupBy("fiscal_year", "order_id", "order_structure_id", "invoice_line_id")
         .agg(F.count(one).alias("m"), F.sum("amount").alias("A"))
-        .join(billing_line_facts(t, codes), "invoice_line_id")
+        .join(facts, "invoice_line_id")
     )
     line_year = Window.partitionBy("invoice_line_id", "fiscal_year")
     m, n, k, L = (F.col(c) for c in ("m", "n", "k", "L"))
@@ -215,8 +225,7 @@ def ledger_detail(t: Tables, years: Iterable[int] | None = None, codes: Codes =
 
     zero = F.lit(0).cast(LEDGER_MONEY)
     uninvoiced = (
-        scoped.where(F.col("invoice_line_id").isNull())
-        .groupBy("fiscal_year", "order_id", "order_structure_id")
+        unlinked.groupBy("fiscal_year", "order_id", "order_structure_id")
         .agg(to_ledger_money(F.sum("amount")).alias("scheduled"))
         .select(
             "fiscal_year",
@@ -242,25 +251,25 @@ def scope_to_structure(detail: DataFrame, structure_id: int | None) -> DataFrame
 def order_year_ledger(t: Tables, year: int, structure_id: int | None = None, codes: Codes = CODES,
                       scoped: DataFrame | None = None) -> DataFrame:
     """The ledger of one fiscal year: one row per (order_id, invoice_line_id)."""
-    detail = ledger_detail(t, [year], codes, scoped).where(F.col("fiscal_year") == year)
-    return scope_to_structure(detail, structure_id).select(*LEDGER_COLUMNS)
+    detail = ledger_detail(t, [year], codes, scoped, structure_id).where(F.col("fiscal_year") == year)
+    return detail.select(*LEDGER_COLUMNS)
 
 
 def allocate_single(t: Tables, year: int, structure_id: int | None = None, codes: Codes = CODES) -> DataFrame:
     """Ledger rows of invoice lines billing a single in-scope instalment (m = n = 1)."""
-    detail = scope_to_structure(ledger_detail(t, [year], codes), structure_id)
+    detail = ledger_detail(t, [year], codes, structure_id=structure_id)
     return detail.where(F.col("n") == 1).select(*LEDGER_COLUMNS)
 
 
 def allocate_multi(t: Tables, year: int, structure_id: int | None = None, codes: Codes = CODES) -> DataFrame:
     """Ledger rows of invoice lines billing several in-scope instalments, shared by instalment count."""
-    detail = scope_to_structure(ledger_detail(t, [year], codes), structure_id)
+    detail = ledger_detail(t, [year], codes, structure_id=structure_id)
     return detail.where(F.col("n") > 1).select(*LEDGER_COLUMNS)
 
 
 def uninvoiced_schedule(t: Tables, year: int, structure_id: int | None = None, codes: Codes = CODES) -> DataFrame:
     """Per order, the scheduled amount of the year that no invoice covers; invoiced and paid are 0."""
-    detail = scope_to_structure(ledger_detail(t, [year], codes), structure_id)
+    detail = ledger_detail(t, [year], codes, structure_id=structure_id)
     return detail.where(F.col("invoice_line_id").isNull()).select(*LEDGER_COLUMNS)
 
 

@@ -33,7 +33,7 @@ from ordercash.functions.expressions import code_id_text, contract_amount, perio
 from ordercash.operators.attributes import attribute_rows, domain_texts, period_year_span
 from ordercash.operators.courses import link_summary, primary_courses_from
 from ordercash.operators.documents import is_live, status_labels, structure_codes, user_structures
-from ordercash.operators.ledger import ledger_detail, scope_to_structure
+from ordercash.operators.ledger import ledger_detail
 from ordercash.operators.parties import attach_parties, author_names
 from ordercash.operators.products import CLASS_COLUMNS, classify_products
 from ordercash.sources.tables import Tables
@@ -136,10 +136,8 @@ def _attribute_counts(t: Tables, order_ids: DataFrame, codes: Codes) -> dict[str
 
 
 def _ledger_per_order(t: Tables, years: list[int], mode: str, structure_id: int | None, codes: Codes) -> DataFrame:
-    detail = ledger_detail(t, years, codes)
-    if mode == ONE_UNIT:
-        detail = scope_to_structure(detail, structure_id)
-    elif mode == EVERY_UNIT:
+    detail = ledger_detail(t, years, codes, structure_id=structure_id if mode == ONE_UNIT else None)
+    if mode == EVERY_UNIT:
         own = F.col("invoice_line_id").isNull() | (F.col("invoice_structure_id") == F.col("order_structure_id"))
         detail = detail.where(own)
     return detail.groupBy(F.col("fiscal_year").alias("year"), "order_id").agg(

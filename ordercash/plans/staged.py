@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercash.codes import CODES, Codes
-from ordercash.operators.ledger import coverage, ledger_detail, scope_to_structure, scoped_instalments
+from ordercash.operators.ledger import coverage, ledger_detail, scoped_instalments
 from ordercash.session import shared_dir
 from ordercash.sources.tables import Tables
 
@@ -32,7 +32,7 @@ def stage_summary(t: Tables, year: int, structure_id: int | None = None, codes:
     """
     scoped = staged_scope(t, year, codes)
     cover = coverage(t, year, structure_id, codes, scoped=scoped)
-    detail = scope_to_structure(ledger_detail(t, [year], codes, scoped=scoped), structure_id)
+    detail = ledger_detail(t, [year], codes, scoped=scoped, structure_id=structure_id)
 
     def cover_part(name: str, cond) -> DataFrame:
         return cover.where(cond).agg(
