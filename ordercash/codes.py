@@ -1,6 +1,6 @@
 """Code-list ids and other constants the order-to-cash rules depend on.
 
-The values are those of the source system's code lists; they are kept in one
+The values are those of the order system's code lists; they are kept in one
 frozen object so a deployment with other ids can pass its own ``Codes``.
 """
 

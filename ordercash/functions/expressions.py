@@ -19,7 +19,7 @@ LEDGER_MONEY = "decimal(38,6)"
 DAY_FIRST = (r"^(\d{2})/(\d{2})/(\d{4})", "$3-$2-$1")
 COMPACT = (r"^(\d{4})(\d{2})(\d{2})", "$1-$2-$3")
 ISO_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
-# Date that blank period text stands for in the source system.
+# Date that blank period text stands for in the order system.
 BLANK_DATE = dt.datetime(1900, 1, 1)
 
 # A signed decimal number with a point, once the decimal comma is replaced.

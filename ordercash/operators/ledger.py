@@ -14,8 +14,8 @@ bills:
 
     scheduled = k*A      invoiced = m*(k*T + C)/n      paid = m*(k*P + C)/(n*L)
 
-Two behaviours of the source report are kept on purpose because its figures
-depend on them: several credit lines multiply the scheduled, invoiced and
+Two behaviours are kept on purpose because published figures depend on
+them: several credit lines multiply the scheduled, invoiced and
 paid base by ``k``, and ``n`` counts only the requested year's instalments,
 so a line billing two years is counted in full in each.
 

@@ -1,5 +1,5 @@
--- Ledger of every fiscal year per (year, order, invoice line), computed the
--- way the source report does it for one year, for all years at once: every
+-- Ledger of every fiscal year per (year, order, invoice line), stated row by
+-- row as for one year, for all years at once: every
 -- count and sum is taken within the instalment's own fiscal year.
 -- Shares are rounded once, half away from zero, to 6 places.
 WITH fy AS (

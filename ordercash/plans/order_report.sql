@@ -1,4 +1,4 @@
--- The yearly order report, computed the way the source report does it: every
+-- The yearly order report, stated row by row: every
 -- order joined to every family link and every attribute row, then grouped on
 -- the order and the visible values, summing the ledger rows joined to it.
 -- Parameters: the list of years; a condition choosing the orders; a condition

@@ -4,7 +4,7 @@ The report lists, per order and fiscal year, product classification, course,
 customer and attribute details, and the scheduled, invoiced and paid amounts
 of the year from the ledger.
 
-Row semantics follow the source report. An order is combined with every
+Row semantics are those the finance team's figures rely on. An order is combined with every
 classification row of its product and with every row of attributes 34, 35, 43
 and 33 (NULL when absent); combinations whose period does not enclose the
 year are dropped; combinations with equal visible values merge, and each
@@ -242,7 +242,7 @@ def order_report(t: Tables, year: int, structure_id: int | None = None, user_id:
     """The report of one year for one unit, or for a user's units when no unit is given.
 
     With a unit, the ledger keeps only instalments that unit invoiced (or, when
-    uninvoiced, that belong to its orders), as the source report does; with a
+    uninvoiced, that belong to its orders); with a
     user, the ledger covers every unit and only the order list is restricted.
     Rows are ordered by product code then order reference, NULLs first.
     """
