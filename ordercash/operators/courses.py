@@ -72,7 +72,7 @@ def primary_courses_from(summary: DataFrame, t: Tables) -> DataFrame:
         "doc_id",
         F.when(F.col("known_courses") == F.col("course_links"), F.col("min_course_id")).alias("course_id"),
     )
-    return chosen.join(course_details(t), "course_id", "left").select(
+    return chosen.join(t.bounded_by(course_details(t), "course"), "course_id", "left").select(
         "doc_id", "course_id", "ACTION", "LIB_ACTION", "MODALITE_APP", "CODE_LIEU_ACTION", "LIEU_ACTION"
     )
 

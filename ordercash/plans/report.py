@@ -177,7 +177,7 @@ def report_rows(t: Tables, years: Iterable[int], mode: str, structure_id: int |
     span = F.when(known & (lo <= hi), F.sequence(lo, hi))
     combos = combos.withColumn("year", F.explode(span)).where(F.col("year").isin(*years))
 
-    classes = classify_products(t)
+    classes = t.bounded_by(classify_products(t), "product")
     combos = combos.join(classes, "product_id")
     multiplier = (
         F.col("link_count") * F.col("start_text_n") * F.col("end_text_n") * F.col("amount_text_n") * F.col("domain_n")

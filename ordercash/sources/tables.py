@@ -112,6 +112,17 @@ class Tables:
             return F.broadcast(df)
         return df
 
+    def bounded_by(self, df: DataFrame, name: str) -> DataFrame:
+        """Hint ``df`` for broadcast when it is derived from reference table ``name`` within its bound.
+
+        For results whose size follows a reference table (one row per product
+        classification, per course), so the hint survives aggregates and
+        explodes that Spark's own size estimate cannot see through.
+        """
+        if self.reference_counts()[name] <= REFERENCE_TABLES[name]:
+            return F.broadcast(df)
+        return df
+
     def replace(self, **frames: DataFrame) -> Tables:
         """A copy with some tables swapped, e.g. for an incremental snapshot."""
         merged = {**self._frames, **frames}
