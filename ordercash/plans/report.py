@@ -33,6 +33,7 @@ from ordercash.functions.expressions import code_id_text, contract_amount, perio
 from ordercash.operators.attributes import attribute_rows, domain_texts, period_year_span
 from ordercash.operators.courses import link_summary, primary_courses_from
 from ordercash.operators.documents import is_live, status_labels, structure_codes, user_structures
+from ordercash.operators.joins import left_join_on_nullable
 from ordercash.operators.ledger import ledger_detail
 from ordercash.operators.parties import attach_parties, author_names
 from ordercash.operators.products import CLASS_COLUMNS, classify_products
@@ -156,7 +157,7 @@ def report_rows(t: Tables, years: Iterable[int], mode: str, structure_id: int |
         "order_id", "structure_id", "product_id", "author_id", "billed_id", "served_id", "status_id",
         "reference", "version", "subject", "internal_ref", "external_ref", "total",
     )
-    orders = attach_parties(orders, t, codes)
+    orders = attach_parties(left_join_on_nullable(orders, author_names(t, codes), "author_id"), t, codes)
     attrs = _attribute_counts(t, candidates.select("order_id"), codes)
 
     combos = orders
@@ -192,7 +193,6 @@ def report_rows(t: Tables, years: Iterable[int], mode: str, structure_id: int |
         combos.join(ledger, ["year", "order_id"], "left")
         .join(courses, "order_id", "left")
         .join(enrolments, "order_id", "left")
-        .join(author_names(t, codes), "author_id", "left")
         .join(status_labels(t), "status_id", "left")
         .join(structure_codes(t), "structure_id", "left")
     )
