@@ -16,6 +16,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordercash import __version__
 from ordercash.operators import (
     attributes,
     billing,
@@ -47,12 +48,13 @@ def _tables(spark: SparkSession, source: str) -> Tables:
 def _out(spark: SparkSession, job: str, output: str | None, source: str) -> str:
     """The job's output folder: ``output``, or one per job and source folder under the shared folder.
 
-    Keying the default by source keeps a restarted batch on the same source
-    resuming its own progress, and never lets runs on other sources mix.
+    Keying the default by source and library version keeps a restarted batch
+    on the same source resuming its own progress, and never lets runs on other
+    sources, or of another version, mix.
     """
     if output:
         return output.rstrip("/")
-    key = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    key = hashlib.sha1(f"{__version__}:{source.rstrip('/')}".encode("utf-8")).hexdigest()[:12]
     return f"{output_dir(spark, job)}/{key}"
 
 
@@ -320,6 +322,11 @@ def billed_party_year_totals(spark: SparkSession, source: str) -> DataFrame:
     return totals.billed_party_year_totals(_tables(spark, source))
 
 
+def cross_unit_invoicing(spark: SparkSession, source: str) -> DataFrame:
+    """Ledger amounts invoiced by another unit than the order's, per year and pair of units."""
+    return totals.cross_unit_invoicing(_tables(spark, source))
+
+
 def order_lifetime_amounts(spark: SparkSession, source: str) -> DataFrame:
     """Each order's ledger amounts over all years."""
     return totals.order_lifetime_amounts(_tables(spark, source))

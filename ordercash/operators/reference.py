@@ -92,3 +92,8 @@ def resolve_parties_sql() -> str:
 
 def billing_backlog_sql(as_of: dt.datetime) -> str:
     return sql("billing_backlog", as_of=Raw(f"TIMESTAMP '{as_of:%Y-%m-%d %H:%M:%S}'"))
+
+
+def cross_unit_invoicing_sql() -> str:
+    ledger = reference_sql("ordercash.plans", "ledger_by_scope")
+    return sql("cross_unit_invoicing", ledger_by_scope=Raw(ledger))

@@ -49,3 +49,24 @@ def order_lifetime_amounts(t: Tables, codes: Codes = CODES, ledger: DataFrame |
     )
     totals = order_docs(t, codes).select("order_id", "total")
     return per_order.join(totals, "order_id").select("order_id", "total", "years", "scheduled", "invoiced", "paid")
+
+
+def cross_unit_invoicing(t: Tables, codes: Codes = CODES, ledger: DataFrame | None = None) -> DataFrame:
+    """Ledger amounts that one unit's invoices carry for another unit's orders, per fiscal year.
+
+    A one-unit report leaves these amounts out of the order's own unit (they
+    follow the invoice), so this shows, per (fiscal_year, order unit, invoicing
+    unit), how many orders and invoice lines cross units and for how much.
+    A NULL unit on either side counts as a unit of its own.
+    """
+    detail = ledger if ledger is not None else ledger_detail(t, None, codes)
+    crossing = detail.where(
+        F.col("invoice_line_id").isNotNull() & ~F.col("order_structure_id").eqNullSafe(F.col("invoice_structure_id"))
+    )
+    return crossing.groupBy("fiscal_year", "order_structure_id", "invoice_structure_id").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("invoice_line_id").alias("invoice_lines"),
+        F.sum("scheduled").alias("scheduled"),
+        F.sum("invoiced").alias("invoiced"),
+        F.sum("paid").alias("paid"),
+    )
