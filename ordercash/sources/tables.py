@@ -123,17 +123,7 @@ class Tables:
             return F.broadcast(df)
         return df
 
-    def replace(self, **frames: DataFrame) -> Tables:
-        """A copy with some tables swapped, e.g. for an incremental snapshot."""
-        merged = {**self._frames, **frames}
-        return Tables(self.spark, self.root, merged, self.check)
-
 
 def load_tables(spark: SparkSession, root: str, check: bool = True) -> Tables:
     """The source tables stored under ``root``, one ``<name>.parquet`` each."""
     return Tables(spark, root=root, check=check)
-
-
-def tables_from_frames(spark: SparkSession, frames: dict[str, DataFrame]) -> Tables:
-    """``Tables`` over DataFrames already built (stream snapshots, tests)."""
-    return Tables(spark, frames=frames)

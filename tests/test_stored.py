@@ -8,12 +8,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from builders import base_rows, inst, invoice, line, order, period, tables, variant
+from builders import base_rows, inst, line, order, tables, variant
 from compare import spark_rows
-from ordercash.operators import ledger
+
 from ordercash.plans import batch, report
 from ordercash.sources.fs import exists
-from ordercash.sources.snapshot import load_snapshot
+from ordercash.sources.snapshot import load_snapshot, snapshot_tables
 from ordercash.sources.tables import SchemaMismatch, load_tables, read_table
 from ordercash.sources.schemas import TRADE_LINE
 
@@ -95,6 +95,8 @@ def test_snapshot_quarantines_broken_rows_and_skips_loaded_tables(spark, data_di
     for name, r in counts.items():
         source = spark.read.parquet(f"{data_dir}/odd/{name}.parquet").count()
         assert r["rows_read"] == source and r["rows_written"] + r["rows_rejected"] == source
+    loaded = snapshot_tables(spark, f"{scratch}/snap")
+    assert loaded.trade_doc.count() == counts["trade_doc"]["rows_written"]
     before = os.path.getmtime(f"{scratch}/snap/tables/trade_doc/_SUCCESS")
     load_snapshot(spark, f"{data_dir}/odd", f"{scratch}/snap")
     assert os.path.getmtime(f"{scratch}/snap/tables/trade_doc/_SUCCESS") == before
