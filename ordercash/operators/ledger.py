@@ -59,9 +59,15 @@ def order_lines(t: Tables, codes: Codes = CODES) -> DataFrame:
     )
 
 
-def billing_lines(t: Tables, codes: Codes = CODES) -> DataFrame:
-    """Lines of invoices and credit notes with their header: the valid targets of a billing link."""
-    docs = t.trade_doc.where(F.col("doc_type").isin(*codes.billing_types)).select(
+def billing_lines(t: Tables, codes: Codes = CODES, structure_id: int | None = None) -> DataFrame:
+    """Lines of invoices and credit notes with their header: the valid targets of a billing link.
+
+    With ``structure_id``, only documents of that structure; the test reaches the header scan.
+    """
+    docs = t.trade_doc.where(F.col("doc_type").isin(*codes.billing_types))
+    if structure_id is not None:
+        docs = docs.where(F.col("structure_id") == structure_id)
+    docs = docs.select(
         F.col("doc_id").alias("invoice_id"),
         F.col("structure_id").alias("invoice_structure_id"),
         F.col("paid").alias("invoice_paid"),
@@ -86,24 +92,26 @@ def line_credits(t: Tables) -> DataFrame:
     )
 
 
-def billing_line_facts(t: Tables, codes: Codes = CODES) -> DataFrame:
-    """Everything the allocation needs about an invoice line: T, P, L, k and C with its header."""
-    counts = doc_line_counts(t).withColumnRenamed("doc_id", "invoice_id").withColumnRenamed("doc_line_count", "L")
+def billing_line_facts(t: Tables, codes: Codes = CODES, structure_id: int | None = None) -> DataFrame:
+    """Everything the allocation needs about an invoice line: T, P, L, k and C with its header.
+
+    ``L`` counts every line of the document: all of them join its header, so
+    it is a count over the document's lines, taken where the header join has
+    already grouped them by document (no extra shuffle, and only for the
+    documents in scope).
+    """
     credits = line_credits(t).withColumnRenamed("line_id", "invoice_line_id")
-    return (
-        billing_lines(t, codes)
-        .join(counts, "invoice_id")
-        .join(credits, "invoice_line_id", "left")
-        .select(
-            "invoice_line_id",
-            "invoice_id",
-            "invoice_structure_id",
-            F.col("line_total").alias("T"),
-            F.col("invoice_paid").alias("P"),
-            "L",
-            F.coalesce(F.col("credit_lines"), F.lit(1)).alias("k"),
-            F.coalesce(F.col("credit_total"), F.lit(0).cast("decimal(28,2)")).alias("C"),
-        )
+    per_invoice = Window.partitionBy("invoice_id")
+    lines = billing_lines(t, codes, structure_id).withColumn("L", F.count(F.lit(1)).over(per_invoice))
+    return lines.join(credits, "invoice_line_id", "left").select(
+        "invoice_line_id",
+        "invoice_id",
+        "invoice_structure_id",
+        F.col("line_total").alias("T"),
+        F.col("invoice_paid").alias("P"),
+        "L",
+        F.coalesce(F.col("credit_lines"), F.lit(1)).alias("k"),
+        F.coalesce(F.col("credit_total"), F.lit(0).cast("decimal(28,2)")).alias("C"),
     )
 
 
@@ -194,17 +202,21 @@ def ledger_detail(t: Tables, years: Iterable[int] | None = None, codes: Codes =
     header scans. Without it every structure is computed at once, and
     ``scope_to_structure`` restricts the result the same way.
     """
-    scoped = scoped if scoped is not None else scoped_instalments(t, years, codes)
     one = F.lit(1)
-    facts = billing_line_facts(t, codes)
-    unlinked = scoped.where(F.col("invoice_line_id").isNull())
+    facts = billing_line_facts(t, codes, structure_id)
+    linked_id = F.col("invoice_line_id").isNotNull()
+    if scoped is not None:
+        linked, unlinked = scoped.where(linked_id), scoped.where(~linked_id)
+    else:
+        inst = instalments_with_year(t, years)
+        lines = order_lines(t, codes)
+        linked = inst.where(linked_id).join(lines, "order_line_id")
+        unlinked = inst.where(~linked_id).join(lines, "order_line_id")
     if structure_id is not None:
-        facts = facts.where(F.col("invoice_structure_id") == structure_id)
         unlinked = unlinked.where(F.col("order_structure_id") == structure_id)
 
     pairs = (
-        scoped.where(F.col("invoice_line_id").isNotNull())
-        .groupBy("fiscal_year", "order_id", "order_structure_id", "invoice_line_id")
+        linked.groupBy("fiscal_year", "order_id", "order_structure_id", "invoice_line_id")
         .agg(F.count(one).alias("m"), F.sum("amount").alias("A"))
         .join(facts, "invoice_line_id")
     )
