@@ -48,12 +48,13 @@ def domain_texts(t: Tables) -> DataFrame:
     return t.dim("code_list").select(F.col("code_id").alias("domain_id"), F.col("text1").alias("DOMAINE_ACT"))
 
 
-def typed_attributes(t: Tables, codes: Codes = CODES) -> DataFrame:
+def typed_attributes(t: Tables, codes: Codes = CODES, entities: DataFrame | None = None) -> DataFrame:
     """One row per entity with its four report attributes typed.
 
     Texts are trimmed; exact repeats count once; an attribute with two
     different texts for one entity is NULL and sets ``conflict``. All four
     attributes come out of a single aggregation, so the table is shuffled once.
+    With ``entities`` (a frame of ``entity_id``), only their rows are typed.
     """
     ids = {
         "start": codes.start_attribute,
@@ -61,7 +62,10 @@ def typed_attributes(t: Tables, codes: Codes = CODES) -> DataFrame:
         "amount": codes.amount_attribute,
         "domain": codes.domain_attribute,
     }
-    rows = attribute_rows(t, ids.values()).select("entity_id", "attribute_id", clean_text(F.col("value")).alias("text"))
+    rows = attribute_rows(t, ids.values())
+    if entities is not None:
+        rows = rows.join(entities.select("entity_id"), "entity_id", "left_semi")
+    rows = rows.select("entity_id", "attribute_id", clean_text(F.col("value")).alias("text"))
     aggs = []
     for key, attribute in ids.items():
         text = F.when(F.col("attribute_id") == attribute, F.col("text"))
@@ -133,27 +137,27 @@ def order_activity_domain(t: Tables, codes: Codes = CODES) -> DataFrame:
 
 def orders_period_touching_year(t: Tables, year: int, codes: Codes = CODES) -> DataFrame:
     """Orders whose typed period (conflicts and unreadable texts are NULL) encloses ``year``."""
-    typed = typed_attributes(t, codes).where(
+    orders = order_docs(t, codes).select(F.col("order_id").alias("entity_id"))
+    typed = typed_attributes(t, codes, orders).where(
         F.col("starts_at").isNotNull()
         & F.col("ends_at").isNotNull()
         & (F.year("starts_at") <= year)
         & (F.year("ends_at") >= year)
     )
-    return (
-        typed.withColumnRenamed("entity_id", "order_id")
-        .join(order_docs(t, codes).select("order_id"), "order_id", "left_semi")
-        .select("order_id", "starts_at", "ends_at")
-    )
+    return typed.select(F.col("entity_id").alias("order_id"), "starts_at", "ends_at")
 
 
-def period_year_span(t: Tables, codes: Codes = CODES) -> DataFrame:
+def period_year_span(t: Tables, codes: Codes = CODES, entities: DataFrame | None = None) -> DataFrame:
     """Per entity, the earliest start year and the latest end year over its period rows.
 
     An order's period touches year Y through some (start row, end row) pair
     exactly when ``first_start_year <= Y <= last_end_year``, because the two
-    halves of the test are independent; this avoids pairing rows.
+    halves of the test are independent; this avoids pairing rows. With
+    ``entities`` (a frame of ``entity_id``), only their rows are aggregated.
     """
     rows = attribute_rows(t, [codes.start_attribute, codes.end_attribute])
+    if entities is not None:
+        rows = rows.join(entities.select("entity_id"), "entity_id", "left_semi")
     typed_year = F.year(period_date(F.col("value")))
     attribute = F.col("attribute_id")
     return rows.groupBy("entity_id").agg(

@@ -90,7 +90,7 @@ def orders_in_scope(t: Tables, year: int, structure_id: int | None = None, user_
     """
     mode = _scope_mode(structure_id, user_id)
     orders = candidate_orders(t, mode, structure_id, user_id, codes)
-    spans = period_year_span(t, codes).where(
+    spans = period_year_span(t, codes, orders.select(F.col("order_id").alias("entity_id"))).where(
         (F.col("first_start_year") <= year) & (F.col("last_end_year") >= year)
     ).withColumnRenamed("entity_id", "order_id")
     parties = t.party.select("party_id")
