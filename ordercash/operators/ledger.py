@@ -95,14 +95,14 @@ def line_credits(t: Tables) -> DataFrame:
 def billing_line_facts(t: Tables, codes: Codes = CODES, structure_id: int | None = None) -> DataFrame:
     """Everything the allocation needs about an invoice line: T, P, L, k and C with its header.
 
-    ``L`` counts every line of the document: all of them join its header, so
-    it is a count over the document's lines, taken where the header join has
-    already grouped them by document (no extra shuffle, and only for the
-    documents in scope).
+    ``L`` counts every line of the document. It is a grouped count joined
+    back rather than a window over the document: partial aggregation folds a
+    document with a huge number of lines on the map side, and the join can be
+    split by AQE, so no task ever holds one document's lines at once.
     """
     credits = line_credits(t).withColumnRenamed("line_id", "invoice_line_id")
-    per_invoice = Window.partitionBy("invoice_id")
-    lines = billing_lines(t, codes, structure_id).withColumn("L", F.count(F.lit(1)).over(per_invoice))
+    counts = doc_line_counts(t).select(F.col("doc_id").alias("invoice_id"), F.col("doc_line_count").alias("L"))
+    lines = billing_lines(t, codes, structure_id).join(counts, "invoice_id")
     return lines.join(credits, "invoice_line_id", "left").select(
         "invoice_line_id",
         "invoice_id",
