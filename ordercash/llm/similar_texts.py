@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercash.llm.components import components
@@ -171,9 +171,14 @@ def prefixes(docs: DataFrame, counters: np.ndarray) -> DataFrame:
 
 
 def candidate_links(postings: DataFrame) -> DataFrame:
-    """Pairs of sets that share enough of their prefixes; frequent n-grams link theirs to the first."""
-    lists = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("texts"), F.min("set_id").alias("first"))
-    shared = materialise(postings.join(lists.filter("texts > 1"), "gram"), "shared")
+    """Pairs of sets that share enough of their prefixes; frequent n-grams link theirs to the first.
+
+    Prefixes are exchanged once. As every text sends many n-grams, even one that all texts have is a small
+    part of the rows.
+    """
+    same = Window.partitionBy("gram")
+    counted = postings.withColumns({"texts": F.count(F.lit(1)).over(same), "first": F.min("set_id").over(same)})
+    shared = materialise(counted.filter("texts > 1"), "shared")
     rare = shared.filter(F.col("texts") <= FREQUENT)
     a, b = rare.alias("a"), rare.alias("b")
     close = (F.col("a.set_id") < F.col("b.set_id")) & (100 * F.least("a.n", "b.n") >= PERCENT * F.greatest("a.n", "b.n"))
