@@ -18,7 +18,7 @@ LEDGER_MONEY = "decimal(38,6)"
 # rewritten to the ISO layout, then checked against it.
 DAY_FIRST = (r"^(\d{2})/(\d{2})/(\d{4})", "$3-$2-$1")
 COMPACT = (r"^(\d{4})(\d{2})(\d{2})", "$1-$2-$3")
-ISO_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+ISO_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:[0-5]\d)?$"
 # Date that blank period text stands for in the order system.
 BLANK_DATE = dt.datetime(1900, 1, 1)
 
@@ -27,6 +27,15 @@ DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 DIGITS_TEXT = r"^\d+$"
 
 
+def moment(when: dt.datetime) -> Column:
+    """A constant for columns without a time zone.
+
+    It is read from text: Spark takes a Python ``datetime`` for an instant, and the time zones of the
+    machine and the session would shift it.
+    """
+    return F.lit(when.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def fiscal_year(starts_at: Column | str, due_at: Column | str) -> Column:
     """Year an instalment belongs to.
 
@@ -52,8 +61,8 @@ def fiscal_year_bounds(starts_at: Column, due_at: Column, first_year: int, last_
     after the last. Adding these ranges lets Parquet skip row groups by their
     statistics; they never drop a row the fiscal-year test keeps.
     """
-    after = F.lit(dt.datetime(last_year + 1, 1, 1))
-    return (due_at >= F.lit(dt.datetime(first_year, 1, 1))) & ((starts_at < after) | (due_at < after))
+    after = moment(dt.datetime(last_year + 1, 1, 1))
+    return (due_at >= moment(dt.datetime(first_year, 1, 1))) & ((starts_at < after) | (due_at < after))
 
 
 def clean_text(value: Column) -> Column:
@@ -78,7 +87,7 @@ def period_date(value: Column) -> Column:
     hour, minute, second = (F.when(has_time, part(p, 2)).otherwise(F.lit(0)) for p in (12, 15, 18))
     parsed = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), hour, minute, second)
     return (
-        F.when(text == "", F.lit(BLANK_DATE).cast("timestamp_ntz"))
+        F.when(text == "", moment(BLANK_DATE))
         .when(iso.rlike(ISO_TEXT), parsed)
     )
 
@@ -105,6 +114,12 @@ def contract_amount_readable(value: Column) -> Column:
     return (clean_text(value) == "") | contract_amount(value).isNotNull()
 
 
+def code_id_readable(value: Column) -> Column:
+    """True when the text is blank or consists of digits, however many."""
+    text = clean_text(value)
+    return (text == "") | text.rlike(DIGITS_TEXT)
+
+
 def code_id_text(value: Column) -> Column:
     """Text naming a code-list id: trimmed, digits only, read as a long; else NULL."""
     text = clean_text(value)

@@ -30,8 +30,8 @@ from ordercash.operators import (
 )
 from ordercash.plans import batch, report, staged
 from ordercash.session import output_dir
+from ordercash.sources.published import publish, read_published
 from ordercash.sources.snapshot import load_snapshot
-from ordercash.sources.sinks import write_partitions
 from ordercash.sources.tables import Tables, load_tables
 
 YEAR = 2024
@@ -297,9 +297,18 @@ def order_year_ledger(spark: SparkSession, source: str, year: int = YEAR, struct
     run = f"{year}-{'all' if structure_id is None else structure_id}"
     folder = _out(spark, "order_year_ledger", output, source)
     rows = ledger.order_year_ledger(_tables(spark, source), year, structure_id).withColumn("run", F.lit(run))
-    write_partitions(rows, folder, "run")
-    stored = spark.read.schema(rows.schema).parquet(folder).where(F.col("run") == run)
-    return stored.select(*ledger.LEDGER_COLUMNS)
+    publish(rows, folder, "run", [run])
+    return read_published(spark, folder, rows.schema, [run]).select(*ledger.LEDGER_COLUMNS)
+
+
+def ledger_by_instalment(spark: SparkSession, source: str, year: int = YEAR, structure_id: int | None = None) -> DataFrame:
+    """Each in-scope instalment with its share of the ledger's amounts."""
+    return ledger.ledger_by_instalment(_tables(spark, source), year, structure_id)
+
+
+def order_year_movements(spark: SparkSession, source: str, from_year: int = YEAR - 1, to_year: int = YEAR) -> DataFrame:
+    """Change of each order's amounts between two fiscal years."""
+    return totals.order_year_movements(_tables(spark, source), from_year, to_year)
 
 
 def ledger_all_years(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ordercash.codes import CODES, Codes
 from ordercash.functions.expressions import (
     clean_text,
+    code_id_readable,
     code_id_text,
     contract_amount,
     contract_amount_readable,
@@ -103,7 +104,7 @@ def attribute_parse_failures(t: Tables, codes: Codes = CODES) -> DataFrame:
     readable = (
         F.when(attribute.isin(codes.start_attribute, codes.end_attribute), period_date_readable(value))
         .when(attribute == codes.amount_attribute, contract_amount_readable(value))
-        .otherwise((clean_text(value) == "") | code_id_text(value).isNotNull())
+        .otherwise(code_id_readable(value))
     )
     return (
         rows.where(~F.coalesce(readable, F.lit(False)))

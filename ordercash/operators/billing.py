@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercash.codes import CODES, Codes
-from ordercash.functions.expressions import fiscal_year, fiscal_year_bounds
+from ordercash.functions.expressions import fiscal_year, fiscal_year_bounds, moment
 from ordercash.operators.attributes import order_docs
 from ordercash.operators.joins import left_join_on_nullable
 from ordercash.operators.ledger import billing_lines, doc_line_counts, line_credits, order_lines, scoped_instalments
@@ -286,23 +286,28 @@ def lines_spanning_years(t: Tables, codes: Codes = CODES) -> DataFrame:
         .where(F.col("invoice_line_id").isNotNull())
         .join(valid, "invoice_line_id", "left_semi")
     )
-    per_year = rows.groupBy("invoice_line_id", "fiscal_year").agg(F.count(F.lit(1)).alias("n"))
-    per_order = rows.groupBy("invoice_line_id", "order_id").agg(F.count(F.lit(1)).alias("n"))
-    years = per_year.groupBy("invoice_line_id").agg(
-        F.min("fiscal_year").alias("first_year"),
-        F.max("fiscal_year").alias("last_year"),
-        F.count(F.lit(1)).alias("years"),
-        F.sum("n").cast("long").alias("instalments"),
+    # One shuffle by line: the orders of a line arrive as counts for each order, with the years as a set.
+    per_order = rows.groupBy("invoice_line_id", "order_id").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set("fiscal_year").alias("order_years")
     )
-    orders = per_order.groupBy("invoice_line_id").agg(F.count(F.lit(1)).alias("orders"))
-    return years.where(F.col("years") >= 2).join(orders, "invoice_line_id").select(
-        "invoice_line_id", "first_year", "last_year", "years", "instalments", "orders"
+    per_line = per_order.groupBy("invoice_line_id").agg(
+        F.array_distinct(F.flatten(F.collect_set("order_years"))).alias("all_years"),
+        F.sum("n").cast("long").alias("instalments"),
+        F.count(F.lit(1)).alias("orders"),
+    )
+    return per_line.where(F.size("all_years") >= 2).select(
+        "invoice_line_id",
+        F.array_min("all_years").alias("first_year"),
+        F.array_max("all_years").alias("last_year"),
+        F.size("all_years").cast("long").alias("years"),
+        "instalments",
+        "orders",
     )
 
 
 def billing_backlog(t: Tables, as_of: dt.datetime, codes: Codes = CODES) -> DataFrame:
     """Per live order, its instalments due before ``as_of`` that no invoice covers yet."""
-    due = t.instalment.where(F.col("invoice_line_id").isNull() & (F.col("due_at") < F.lit(as_of)))
+    due = t.instalment.where(F.col("invoice_line_id").isNull() & (F.col("due_at") < moment(as_of)))
     return (
         due.select("order_line_id", "amount", "due_at")
         .join(order_lines(t, codes), "order_line_id")

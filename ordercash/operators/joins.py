@@ -1,10 +1,8 @@
-"""Join helpers for keys that are often NULL.
+"""Join helper for keys that are often NULL.
 
 In a shuffled left join every row with a NULL key hashes to the same
 partition, although none of them can match. When a fifth of a fact table has
-no link, that partition holds a fifth of the table. ``left_join_on_nullable``
-routes those rows around the join and adds them back with NULL right-side
-columns, so the join only shuffles rows that can match.
+no link, that partition holds a fifth of the table.
 """
 
 from __future__ import annotations
@@ -12,16 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Partitions' worth of salts over which rows with a NULL key are spread.
+SALTS = 4096
+
 
 def left_join_on_nullable(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left.join(right, key, 'left')`` that keeps NULL-key rows out of the shuffle.
+    """``left.join(right, key, 'left')`` with the rows whose key is NULL spread over all partitions.
 
-    ``right`` must carry ``key`` and be unique on it for the result to equal
-    the plain left join row for row (it then adds at most one match per row).
+    The join has a second key, a salt: 0 wherever there is a key, and a hash of the row where there is none.
     """
-    extra = [f for f in right.schema.fields if f.name != key]
-    matched = left.where(F.col(key).isNotNull()).join(right, key, "left")
-    unmatched = left.where(F.col(key).isNull()).select(
-        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
-    )
-    return matched.unionByName(unmatched)
+    missing = F.col(key).isNull()
+    salted = left.withColumn("_salt", F.when(missing, F.pmod(F.xxhash64(*left.columns), F.lit(SALTS)) + 1).otherwise(0))
+    # The same expression on the right keeps the salt from being folded into a constant.
+    return salted.join(right.withColumn("_salt", F.when(missing, -1).otherwise(0).cast("long")), [key, "_salt"], "left").drop("_salt")

@@ -24,17 +24,16 @@ pre-aggregated to (year, order, invoice line) pairs *before* the invoice side
 is joined, so a heavily billed invoice line reaches the invoice join as a few
 pair rows instead of all its instalments. Uninvoiced instalments (NULL link)
 are split off before any join on the link, so their shared NULL key never
-lands in one shuffle partition. ``n`` is a window sum over the pairs of one
-invoice line and year: the join on the invoice line already clusters them, so
-it needs no further shuffle, and a window group holds only the orders one line
-bills (already aggregated), which Spark spills to disk if it ever grows.
+lands in one shuffle partition. ``n`` is a grouped sum over the pairs of one
+invoice line and year, joined back: a line that bills very many orders is
+folded before the shuffle, and the join can be split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercash.codes import CODES, Codes
@@ -64,7 +63,8 @@ def billing_lines(t: Tables, codes: Codes = CODES, structure_id: int | None = No
 
     With ``structure_id``, only documents of that structure; the test reaches the header scan.
     """
-    docs = t.trade_doc.where(F.col("doc_type").isin(*codes.billing_types))
+    kind = F.col("doc_type")
+    docs = t.trade_doc.where(kind.isin(*codes.billing_types) | kind.isNull())
     if structure_id is not None:
         docs = docs.where(F.col("structure_id") == structure_id)
     docs = docs.select(
@@ -162,7 +162,7 @@ def instalments_in_scope(t: Tables, year: int, structure_id: int | None = None,
         "invoice_id", F.lit(None).cast("long")
     ).withColumn("invoice_structure_id", F.lit(None).cast("long"))
     invoiced = scoped.where(F.col("invoice_line_id").isNotNull()).join(
-        billing_lines(t, codes).select("invoice_line_id", "invoice_id", "invoice_structure_id"), "invoice_line_id"
+        billing_lines(t, codes, structure_id).select("invoice_line_id", "invoice_id", "invoice_structure_id"), "invoice_line_id"
     )
     both = uninvoiced.select(*cols, "order_structure_id", "invoice_structure_id").unionByName(
         invoiced.select(*cols, "order_structure_id", "invoice_structure_id")
@@ -220,9 +220,9 @@ def ledger_detail(t: Tables, years: Iterable[int] | None = None, codes: Codes =
         .agg(F.count(one).alias("m"), F.sum("amount").alias("A"))
         .join(facts, "invoice_line_id")
     )
-    line_year = Window.partitionBy("invoice_line_id", "fiscal_year")
+    per_line = pairs.groupBy("invoice_line_id", "fiscal_year").agg(F.sum("m").alias("n"))
     m, n, k, L = (F.col(c) for c in ("m", "n", "k", "L"))
-    invoiced = pairs.withColumn("n", F.sum("m").over(line_year)).select(
+    invoiced = pairs.join(per_line, ["invoice_line_id", "fiscal_year"]).select(
         "fiscal_year",
         "order_id",
         "order_structure_id",
@@ -288,3 +288,28 @@ def uninvoiced_schedule(t: Tables, year: int, structure_id: int | None = None, c
 def ledger_all_years(t: Tables, codes: Codes = CODES) -> DataFrame:
     """The ledger of every non-NULL fiscal year at once, no structure test."""
     return ledger_detail(t, None, codes).select("fiscal_year", *LEDGER_COLUMNS)
+
+
+def ledger_by_instalment(t: Tables, year: int, structure_id: int | None = None, codes: Codes = CODES) -> DataFrame:
+    """Each in-scope instalment of the year with its share of the scheduled, invoiced and paid amounts.
+
+    Instalments on one invoice line share its amounts equally. Summed per order and line, the shares are
+    the ledger's row, but for rounding.
+    """
+    rows = instalments_in_scope(t, year, structure_id, codes)
+    zero = F.lit(0).cast(LEDGER_MONEY)
+    columns = ["instalment_id", "order_id", "order_line_id", "invoice_id", "invoice_line_id", "amount"]
+    invoiced = rows.where(F.col("invoice_line_id").isNotNull())
+    counts = invoiced.groupBy("invoice_line_id").agg(F.count(F.lit(1)).alias("n"))
+    facts = billing_line_facts(t, codes, structure_id).drop("invoice_id", "invoice_structure_id").join(counts, "invoice_line_id")
+    n, k, L = (F.col(c) for c in ("n", "k", "L"))
+    shared = invoiced.join(facts, "invoice_line_id").select(
+        *columns,
+        to_ledger_money(k * F.col("amount")).alias("scheduled"),
+        share(k * F.col("T") + F.col("C"), n).alias("invoiced"),
+        share(k * F.col("P") + F.col("C"), n * L).alias("paid"),
+    )
+    uninvoiced = rows.where(F.col("invoice_line_id").isNull()).select(
+        *columns, to_ledger_money(F.col("amount")).alias("scheduled"), zero.alias("invoiced"), zero.alias("paid")
+    )
+    return shared.unionByName(uninvoiced)

@@ -70,3 +70,24 @@ def cross_unit_invoicing(t: Tables, codes: Codes = CODES, ledger: DataFrame | No
         F.sum("invoiced").alias("invoiced"),
         F.sum("paid").alias("paid"),
     )
+
+
+def order_year_movements(t: Tables, from_year: int, to_year: int, codes: Codes = CODES) -> DataFrame:
+    """Each order's amounts in two fiscal years and the change, for orders with a ledger row in either.
+
+    An amount is 0 in a year without ledger rows, and NULL when the year has rows but no known value.
+    """
+    detail = ledger_detail(t, [from_year, to_year], codes)
+    amounts = ("scheduled", "invoiced", "paid")
+    columns = []
+    for end, year in (("from", from_year), ("to", to_year)):
+        here = F.col("fiscal_year") == year
+        none = F.count_if(here) == 0
+        columns += [
+            F.when(none, F.lit(0)).otherwise(F.sum(F.when(here, F.col(a)))).cast("decimal(38,6)").alias(f"{a}_{end}") for a in amounts
+        ]
+    per_order = detail.groupBy("order_id", F.col("order_structure_id").alias("structure_id")).agg(*columns)
+    change = [(F.col(f"{a}_to") - F.col(f"{a}_from")).cast("decimal(38,6)").alias(f"{a}_change") for a in amounts]
+    return per_order.select("*", *change).select(
+        "order_id", "structure_id", *(f"{a}_{c}" for a in amounts for c in ("from", "to", "change"))
+    )

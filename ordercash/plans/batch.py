@@ -1,14 +1,13 @@
-"""Stored results: the partitioned ledger, the report export and the batch reports.
+"""Stored results: the yearly ledger, the report export and the batch reports.
 
-Each batch is a single Spark job over all its keys (units or years), written
-with one partition folder per key. A manifest of row counts per key records
-what was committed; a restarted batch reads it and computes only the keys
-that are missing, and rewriting a key replaces only its own folder.
+Batches compute their keys (units or years) in groups, each one Spark job that is
+published in one step. A batch that is started again skips the keys that were made
+from the same source files, and makes the others anew.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,28 +24,37 @@ from pyspark.sql.types import (
 from ordercash.codes import CODES, Codes
 from ordercash.operators.ledger import LEDGER_COLUMNS, ledger_detail
 from ordercash.plans.report import EVERY_UNIT, REPORT_COLUMNS, USER_UNITS, order_report, report_rows, sort_keys
-from ordercash.sources.fs import exists
-from ordercash.sources.sinks import read_ordered, write_ordered, write_partitions
+from ordercash.sources.published import publish, read_manifest, read_published
+from ordercash.sources.sinks import read_ordered, write_ordered
 from ordercash.sources.tables import Tables
 
 LEDGER_TABLE_COLUMNS = ("fiscal_year", *LEDGER_COLUMNS)
+LEDGER_SCHEMA = StructType(
+    [
+        StructField("fiscal_year", IntegerType(), True),
+        StructField("order_id", LongType(), True),
+        StructField("invoice_line_id", LongType(), True),
+        *(StructField(c, DecimalType(38, 6), True) for c in ("scheduled", "invoiced", "paid")),
+    ]
+)
+#: Units or years that a batch computes and publishes together; a stop loses at most so many.
+KEYS_AT_ONCE = 20
 
 
 def store_ledger(t: Tables, folder: str, years: Iterable[int] | None = None, codes: Codes = CODES) -> DataFrame:
-    """Compute the ledger of ``years`` (every year when None) into a table partitioned by fiscal year.
+    """Compute the ledger of ``years`` (every year when None) into a table with a part for each fiscal year.
 
-    Recomputing some years replaces only their partitions; running again with
-    the same input yields the same table. Returns the stored table.
+    All requested years are replaced in one step, also those that have no rows any more; others stay.
+    Returns the stored table.
     """
-    detail = ledger_detail(t, None if years is None else list(years), codes)
-    write_partitions(detail.select(*LEDGER_TABLE_COLUMNS), folder, "fiscal_year")
+    years = None if years is None else list(years)
+    publish(ledger_detail(t, years, codes).select(*LEDGER_TABLE_COLUMNS), folder, "fiscal_year", years)
     return read_ledger(t.spark, folder)
 
 
 def read_ledger(spark, folder: str) -> DataFrame:
     """The stored ledger table with its declared column types."""
-    df = spark.read.parquet(folder)
-    return df.select(F.col("fiscal_year").cast("int").alias("fiscal_year"), *LEDGER_COLUMNS)
+    return read_published(spark, folder, LEDGER_SCHEMA)
 
 
 def order_report_columns_schema() -> StructType:
@@ -73,32 +81,18 @@ def export_order_report(t: Tables, folder: str, year: int, structure_id: int | N
     return read_ordered(t.spark, folder, order_report_columns_schema(), sort_keys())
 
 
-def _manifest_schema(key: str) -> StructType:
-    return StructType([StructField(key, LongType(), True), StructField("rows", LongType(), True)])
-
-
-def _read_manifest(spark, folder: str, key: str) -> DataFrame | None:
-    path = f"{folder}/_manifest"
-    if not exists(spark, path):
-        return None
-    return spark.read.schema(_manifest_schema(key)).parquet(path).distinct()
-
-
-def _batch(t: Tables, folder: str, key: str, all_keys: DataFrame, rows_for, out_columns: tuple[str, ...]) -> DataFrame:
-    """Write ``rows_for(pending keys)`` partitioned by ``key``, skipping keys already in the manifest."""
-    spark = t.spark
-    done = _read_manifest(spark, folder, key)
-    pending = all_keys if done is None else all_keys.join(done.select(key), key, "left_anti")
-    pending_keys = sorted(int(r[key]) for r in pending.collect())
-    if pending_keys:
-        rows = rows_for(pending_keys)
-        write_partitions(rows.select(key, *out_columns), f"{folder}/data", key)
-        written = spark.read.parquet(f"{folder}/data").where(F.col(key).isin(*pending_keys))
-        counts = written.groupBy(F.col(key).cast("long").alias(key)).agg(F.count(F.lit(1)).alias("rows"))
-        keys_df = spark.createDataFrame([(k,) for k in pending_keys], f"{key} long")
-        manifest = keys_df.join(counts, key, "left").select(key, F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
-        manifest.write.mode("append").parquet(f"{folder}/_manifest")
-    return spark.read.parquet(f"{folder}/data")
+def _batch(t: Tables, folder: str, key: str, keys: Iterable[int], rows_for: Callable[[list[int]], DataFrame]) -> DataFrame:
+    """Publish ``rows_for(keys)`` in groups, skipping keys already made from the same source files."""
+    spark, source = t.spark, t.version()
+    schema = StructType([StructField(key, LongType(), True), *order_report_columns_schema().fields])
+    made = read_manifest(spark, folder) or {}
+    current = {k for k, part in made.items() if source is not None and part["source"] == source}
+    pending = sorted(int(k) for k in keys if str(int(k)) not in current)
+    for i in range(0, len(pending), KEYS_AT_ONCE):
+        group = pending[i : i + KEYS_AT_ONCE]
+        rows = rows_for(group).select(F.col(key).cast("long").alias(key), *REPORT_COLUMNS)
+        publish(rows, folder, key, group, source)
+    return read_published(spark, folder, schema)
 
 
 def report_by_structure_batch(t: Tables, folder: str, year: int, codes: Codes = CODES) -> DataFrame:
@@ -107,23 +101,18 @@ def report_by_structure_batch(t: Tables, folder: str, year: int, codes: Codes =
     Each unit's rows are those of its own single-unit report: its ledger keeps
     only instalments that unit invoiced, or uninvoiced ones of its orders.
     """
-    units = t.dim("org_unit").select(F.col("structure_id").alias("scope_structure_id"))
+    units = [r["structure_id"] for r in t.org_unit.select("structure_id").distinct().collect()]
 
     def rows_for(keys: list[int]) -> DataFrame:
         return report_rows(t, [year], EVERY_UNIT, codes=codes).where(F.col("scope_structure_id").isin(*keys))
 
-    stored = _batch(t, folder, "scope_structure_id", units, rows_for, REPORT_COLUMNS)
-    return stored.select(F.col("scope_structure_id").cast("long").alias("scope_structure_id"), *REPORT_COLUMNS)
+    return _batch(t, folder, "scope_structure_id", units, rows_for)
 
 
 def report_by_year_batch(t: Tables, folder: str, user_id: int, years: Iterable[int],
                          codes: Codes = CODES) -> DataFrame:
     """The user's all-units report for each year, one output folder per year, restartable."""
-    years = sorted(set(int(y) for y in years))
-    all_years = t.spark.createDataFrame([(y,) for y in years], "fiscal_year long")
-
     def rows_for(keys: list[int]) -> DataFrame:
         return report_rows(t, keys, USER_UNITS, user_id=user_id, codes=codes).withColumnRenamed("year", "fiscal_year")
 
-    stored = _batch(t, folder, "fiscal_year", all_years, rows_for, REPORT_COLUMNS)
-    return stored.select(*REPORT_COLUMNS)
+    return _batch(t, folder, "fiscal_year", set(years), rows_for).select(*REPORT_COLUMNS)

@@ -41,3 +41,22 @@ def fingerprint(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write into ``folder`` completed (its ``_SUCCESS`` marker exists)."""
     return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders directly below ``folder``; none when it does not exist."""
+    fs, p = _fs_and_path(spark, folder)
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the data files of a table: ``path`` itself, or all files below it that are not hidden."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p) or fs.getFileStatus(p).isFile():
+        return [path]
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        file = files.next()
+        if not file.getPath().getName().startswith(("_", ".")) and file.getLen():
+            found.append(file.getPath().toString())
+    return sorted(found)

@@ -1,9 +1,7 @@
-"""Writing results: ordered report files and tables partitioned by a key.
+"""Writing ordered report files.
 
-Writes go through Spark's file commit protocol, so a reader never sees a
-half-written folder, and a rerun with the same parameters replaces what the
-earlier run wrote instead of adding to it. Only folders that a job itself
-names below its output folder are ever replaced.
+A rerun with the same parameters replaces what the earlier run wrote instead of
+adding to it. Only the folder that a job itself names is ever replaced.
 """
 
 from __future__ import annotations
@@ -24,20 +22,3 @@ def write_ordered(df: DataFrame, folder: str, keys: tuple[Column, ...]) -> None:
 def read_ordered(spark: SparkSession, folder: str, schema: StructType, keys: tuple[Column, ...]) -> DataFrame:
     """Read files written by ``write_ordered`` back with their schema and order."""
     return spark.read.schema(schema).parquet(folder).orderBy(*keys)
-
-
-def write_partitions(df: DataFrame, folder: str, partition_by: str) -> None:
-    """Write ``df`` partitioned by one column, replacing only the partitions it holds.
-
-    Dynamic partition overwrite commits every partition of the job at once, so
-    partitions the job does not produce keep their earlier content. Rows are
-    not shuffled onto one task per key (a key may hold a third of the rows);
-    each task sorts its own rows by the key and writes one file per key.
-    """
-    (
-        df.sortWithinPartitions(partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(folder)
-    )

@@ -3,18 +3,19 @@
 Each table is read with its declared schema (a file of another shape fails the
 load), rows that break the table's never-NULL promise go to a quarantine table
 as JSON with the table name, and every other row is written to the snapshot as
-read: repeated rows, dangling ids and messy text are kept. A table whose
-snapshot write committed is skipped when the load is restarted.
+read: repeated rows, dangling ids and messy text are kept.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercash.sources.fs import is_committed
+from ordercash.sources.fs import fingerprint
+from ordercash.sources.published import read_manifest, write_manifest
 from ordercash.sources.schemas import NOT_NULL, SCHEMAS
 from ordercash.sources.tables import Tables, read_table, table_path
 
@@ -27,51 +28,43 @@ def broken_rows(df: DataFrame, table: str) -> F.Column:
 def load_snapshot(spark: SparkSession, source_root: str, snapshot_root: str) -> DataFrame:
     """Load every source table into ``snapshot_root``; return per-table row counts.
 
-    Layout: ``<snapshot_root>/tables/<name>`` holds the accepted rows and
-    ``<snapshot_root>/quarantine/table_name=<name>`` the rejected ones.
+    The accepted and the rejected rows of a table go to new folders, which a manifest names once both are
+    complete. A table that has not changed since it was loaded is skipped.
     """
+    manifest = read_manifest(spark, snapshot_root) or {}
     for name, schema in SCHEMAS.items():
-        target = f"{snapshot_root}/tables/{name}"
-        if is_committed(spark, target):
+        path = table_path(source_root, name)
+        version = repr(fingerprint(spark, path))
+        if manifest.get(name, {}).get("source") == version:
             continue
-        source = read_table(spark, table_path(source_root, name), schema)
+        source = read_table(spark, path, schema)
         broken = broken_rows(source, name)
         rejected = source.where(broken).select(
             F.lit(name).alias("table_name"), F.to_json(F.struct(*source.columns)).alias("row")
         )
-        (
-            rejected.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("table_name")
-            .parquet(f"{snapshot_root}/quarantine")
-        )
-        source.where(~broken).write.mode("overwrite").parquet(target)
+        load = uuid.uuid4().hex
+        paths = {part: f"{snapshot_root}/{part}/{name}/{load}" for part in ("tables", "quarantine")}
+        rejected.write.parquet(paths["quarantine"])
+        source.where(~broken).write.parquet(paths["tables"])
+        manifest[name] = {"source": version, "rows": source.count(), **paths}
+        write_manifest(spark, snapshot_root, manifest)
     return snapshot_counts(spark, snapshot_root)
 
 
 def snapshot_counts(spark: SparkSession, snapshot_root: str) -> DataFrame:
-    """(table_name, rows_read, rows_rejected, rows_written) of a loaded snapshot."""
-    quarantine = spark.read.schema("row string, table_name string").parquet(f"{snapshot_root}/quarantine")
-    rejected = quarantine.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_rejected"))
-    written = reduce(
-        DataFrame.unionByName,
-        [
-            spark.read.schema(SCHEMAS[name])
-            .parquet(f"{snapshot_root}/tables/{name}")
-            .agg(F.count(F.lit(1)).alias("rows_written"))
-            .select(F.lit(name).alias("table_name"), "rows_written")
-            for name in SCHEMAS
-        ],
-    )
-    return written.join(rejected, "table_name", "left").select(
-        "table_name",
-        (F.col("rows_written") + F.coalesce(F.col("rows_rejected"), F.lit(0))).alias("rows_read"),
-        F.coalesce(F.col("rows_rejected"), F.lit(0)).cast("long").alias("rows_rejected"),
-        "rows_written",
-    )
+    """(table_name, rows_read, rows_rejected, rows_written) of a loaded snapshot; the first is counted at the source."""
+
+    def rows(path: str) -> int:
+        return spark.read.parquet(path).count()
+
+    counts = [
+        (name, part["rows"], rows(part["quarantine"]), rows(part["tables"]))
+        for name, part in (read_manifest(spark, snapshot_root) or {}).items()
+    ]
+    return spark.createDataFrame(counts, "table_name string, rows_read long, rows_rejected long, rows_written long")
 
 
 def snapshot_tables(spark: SparkSession, snapshot_root: str) -> Tables:
     """``Tables`` over a loaded snapshot."""
-    frames = {name: spark.read.schema(schema).parquet(f"{snapshot_root}/tables/{name}") for name, schema in SCHEMAS.items()}
-    return Tables(spark, frames=frames)
+    manifest = read_manifest(spark, snapshot_root) or {}
+    return Tables(spark, frames={name: spark.read.schema(SCHEMAS[name]).parquet(part["tables"]) for name, part in manifest.items()})

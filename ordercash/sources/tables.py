@@ -8,19 +8,22 @@ filter pushdown reach the scan.
 
 from __future__ import annotations
 
+import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordercash.sources.fs import fingerprint
+from ordercash.sources.fs import data_files, fingerprint
 from ordercash.sources.schemas import REFERENCE_TABLES, SCHEMAS
 
 # Files already checked against their declared schema, and reference-table row
 # counts, keyed by file fingerprint: a file that changes is checked again.
 _CHECKED: set[tuple] = set()
 _ROW_COUNTS: dict[tuple, int] = {}
+FOOTERS_AT_ONCE = 16
 
 
 class SchemaMismatch(ValueError):
@@ -41,13 +44,27 @@ def read_table(spark: SparkSession, path: str, schema: StructType, check: bool =
     if check:
         key = (fingerprint(spark, path), tuple(_shape(schema)))
         if key not in _CHECKED:
-            found = spark.read.parquet(path).schema
-            if _shape(found) != _shape(schema):
-                raise SchemaMismatch(f"{path}: expected {_shape(schema)}, found {_shape(found)}")
+            check_files(spark, path, schema)
             _CHECKED.add(key)
     return spark.read.schema(schema).parquet(path)
 
 
+def check_files(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Fail unless every data file of the table declares ``schema``.
+
+    Spark would fill a column that one file lacks with NULLs, and amounts would vanish. Executors read the
+    footers, several files at a time.
+    """
+
+    def shape(file: str) -> tuple[str, list[tuple[str, str]]]:
+        return file, _shape(spark.read.parquet(file).schema)
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for file, found in pool.map(shape, data_files(spark, path)):
+            if found != _shape(schema):
+                raise SchemaMismatch(f"{file}: expected {_shape(schema)}, found {found}")
+
+
 class Tables:
     """The twelve source tables of one snapshot, read lazily from ``root``.
 
@@ -74,6 +91,13 @@ class Tables:
             self._read_from_root[name] = True
         return self._frames[name]
 
+    def version(self) -> str | None:
+        """Changes with any source file; None for tables that were given as DataFrames."""
+        if self.root is None:
+            return None
+        files = [fingerprint(self.spark, table_path(self.root, name)) for name in sorted(SCHEMAS)]
+        return hashlib.sha256(repr(files).encode()).hexdigest()
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 

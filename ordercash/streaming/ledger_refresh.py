@@ -10,7 +10,7 @@ rows of all three at once, and ``foreachBatch`` then:
    existing instalments on any line the batch adds, corrects with a credit, or
    whose document gains a header or a line (its line count changes);
 3. recomputes the ledger of those years from the accumulated tables and
-   replaces their partitions of the stored ledger in one commit.
+   replaces those years of the stored ledger in one step.
 
 The stream's checkpoint records which files were processed, so a restarted
 refresh resumes where it stopped. The first batch over an empty store computes
@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordercash.codes import CODES, Codes
 from ordercash.functions.expressions import fiscal_year
 from ordercash.plans.batch import read_ledger, store_ledger
-from ordercash.sources.fs import exists
+from ordercash.sources.published import is_published
 from ordercash.sources.schemas import SCHEMAS
 from ordercash.sources.tables import Tables
 
@@ -103,7 +103,7 @@ class LedgerRefresh:
         }
         base = _base_tables(spark, self.store_root)
         tables = Tables(spark, frames=base)
-        if not exists(spark, f"{self.ledger_folder}/_SUCCESS"):
+        if not is_published(spark, self.ledger_folder):
             store_ledger(tables, self.ledger_folder, None, self.codes)
             return
         years = sorted(int(r["fiscal_year"]) for r in touched_years(base, new).collect())

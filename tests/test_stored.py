@@ -6,13 +6,12 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from builders import base_rows, inst, line, order, tables, variant
+from builders import base_rows, inst, line, order, period, tables, variant
 from compare import spark_rows
 
 from ordercash.plans import batch, report
-from ordercash.sources.fs import exists
+from ordercash.sources import published
 from ordercash.sources.snapshot import load_snapshot, snapshot_tables
 from ordercash.sources.tables import SchemaMismatch, load_tables, read_table
 from ordercash.sources.schemas import TRADE_LINE
@@ -51,41 +50,72 @@ def test_stored_ledger_replaces_only_recomputed_years(spark, scratch):
     assert got == {(2024, 21): "100.000000", (2025, None): "75.000000"}
 
 
-def test_structure_batch_restarts_without_recomputing(spark, data_dir, scratch):
-    t = load_tables(spark, f"{data_dir}/sf0.001")
-    folder = f"{scratch}/units"
-    first = batch.report_by_structure_batch(t, folder, 2024)
-    manifest = spark.read.parquet(f"{folder}/_manifest")
-    assert manifest.count() == t.org_unit.count()
+def test_a_year_that_becomes_empty_loses_its_rows(spark, scratch):
+    rows = variant(instalment=[inst(1001, 11, "100.00", 21)])
+    assert batch.store_ledger(tables(spark, rows), scratch).count() == 1
+    rows["instalment"] = [inst(1001, 11, "100.00", 21, due=dt.datetime(2025, 3, 1))]
+    assert batch.store_ledger(tables(spark, rows), scratch, years=[2024]).count() == 0
+    assert [r["fiscal_year"] for r in batch.store_ledger(tables(spark, rows), scratch).collect()] == [2025]
+
+
+def test_an_empty_ledger_can_be_stored_and_read(spark, scratch):
+    stored = batch.store_ledger(tables(spark, variant(instalment=[])), scratch)
+    assert stored.count() == 0 and stored.columns == list(batch.LEDGER_TABLE_COLUMNS)
+
+
+def test_a_write_that_stops_before_it_is_published_changes_nothing(spark, scratch, monkeypatch):
+    rows = variant(instalment=[inst(1001, 11, "100.00", 21)])
+    before = spark_rows(batch.store_ledger(tables(spark, rows), scratch))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    rows["instalment"].append(inst(1002, 11, "50.00"))
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(published, "write_manifest", stop)
+        batch.store_ledger(tables(spark, rows), scratch)
+    assert spark_rows(batch.read_ledger(spark, scratch)) == before
+    assert batch.store_ledger(tables(spark, rows), scratch).count() == 2
+
+
+def _write_source(spark, folder, rows):
+    for name, frame in tables(spark, rows)._frames.items():
+        frame.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+
+def test_batch_skips_current_units_and_renews_changed_ones(spark, scratch):
+    source, folder = f"{scratch}/source", f"{scratch}/units"
+    _write_source(spark, source, base_rows())
+    first = spark_rows(batch.report_by_structure_batch(load_tables(spark, source), folder, 2024))
+    made = published.read_manifest(spark, folder)
+    assert set(made) == {"1", "2"} and made["1"]["rows"] == len(first)
+    batch.report_by_structure_batch(load_tables(spark, source), folder, 2024)
+    assert published.read_manifest(spark, folder) == made
+
+    rows = base_rows()
+    rows["trade_doc"].append(order(5))
+    rows["attribute_value"] = rows["attribute_value"] + period(5)
+    _write_source(spark, source, rows)
+    t = load_tables(spark, source)
     again = batch.report_by_structure_batch(t, folder, 2024)
-    assert spark.read.parquet(f"{folder}/_manifest").count() == manifest.count()
-    assert spark_rows(first) == spark_rows(again)
-    per_unit = {r["scope_structure_id"]: r["rows"] for r in manifest.collect()}
-    counted = {r["scope_structure_id"]: r["count"] for r in first.groupBy("scope_structure_id").count().collect()}
-    assert {k: v for k, v in per_unit.items() if v} == counted
+    assert again.count() == len(first) + 1
+    assert spark_rows(again.drop("scope_structure_id")) == spark_rows(report.order_report(t, 2024, 1))
 
 
-def test_structure_batch_resumes_missing_units(spark, data_dir, scratch):
-    t = load_tables(spark, f"{data_dir}/sf0.001")
-    folder = f"{scratch}/units"
-    full = batch.report_by_structure_batch(t, folder, 2024)
-    resumed_folder = f"{scratch}/resumed"
-    done = spark.read.parquet(f"{folder}/_manifest").orderBy("scope_structure_id").limit(2)
-    done.write.parquet(f"{resumed_folder}/_manifest")
-    kept = [r["scope_structure_id"] for r in done.collect()]
-    spark.read.parquet(f"{folder}/data").where(F.col("scope_structure_id").isin(*kept)).write.partitionBy(
-        "scope_structure_id").parquet(f"{resumed_folder}/data")
-    resumed = batch.report_by_structure_batch(t, resumed_folder, 2024)
-    assert spark_rows(resumed) == spark_rows(full)
+def test_batch_of_a_user_without_units_is_empty(spark):
+    import tempfile
+
+    out = batch.report_by_year_batch(tables(spark, base_rows()), tempfile.mkdtemp(prefix="run-"), 999, [2024])
+    assert out.count() == 0
 
 
 def test_year_batch_writes_one_folder_per_year(spark, data_dir, scratch):
     t = load_tables(spark, f"{data_dir}/sf0.001")
     folder = f"{scratch}/years"
     out = batch.report_by_year_batch(t, folder, 1, [2023, 2024])
-    assert exists(spark, f"{folder}/data/fiscal_year=2024")
+    assert set(published.read_manifest(spark, folder)) == {"2023", "2024"}
     single = report.order_report(t, 2024, None, 1)
-    assert spark_rows(out.where(F.col("ANNEE") == "2024")) == spark_rows(single)
+    assert spark_rows(out.where("ANNEE = 2024")) == spark_rows(single)
 
 
 def test_snapshot_quarantines_broken_rows_and_skips_loaded_tables(spark, data_dir, scratch):
@@ -97,9 +127,11 @@ def test_snapshot_quarantines_broken_rows_and_skips_loaded_tables(spark, data_di
         assert r["rows_read"] == source and r["rows_written"] + r["rows_rejected"] == source
     loaded = snapshot_tables(spark, f"{scratch}/snap")
     assert loaded.trade_doc.count() == counts["trade_doc"]["rows_written"]
-    before = os.path.getmtime(f"{scratch}/snap/tables/trade_doc/_SUCCESS")
+    before = published.read_manifest(spark, f"{scratch}/snap")
     load_snapshot(spark, f"{data_dir}/odd", f"{scratch}/snap")
-    assert os.path.getmtime(f"{scratch}/snap/tables/trade_doc/_SUCCESS") == before
+    assert published.read_manifest(spark, f"{scratch}/snap") == before
+    load_snapshot(spark, f"{data_dir}/sf0.001", f"{scratch}/snap")
+    assert snapshot_tables(spark, f"{scratch}/snap").trade_doc.count() == spark.read.parquet(f"{data_dir}/sf0.001/trade_doc.parquet").count()
 
 
 def test_schema_mismatch_fails_the_read(spark, scratch):
@@ -109,6 +141,15 @@ def test_schema_mismatch_fails_the_read(spark, scratch):
         read_table(spark, path, TRADE_LINE)
 
 
+def test_one_file_without_a_column_fails_the_read(spark, scratch):
+    rows = spark.createDataFrame([], TRADE_LINE)
+    one = spark.createDataFrame([(1, 2, None, 3, None)], TRADE_LINE)
+    one.unionByName(rows).coalesce(1).write.parquet(f"{scratch}/lines")
+    one.drop("total").coalesce(1).write.mode("append").parquet(f"{scratch}/lines")
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, f"{scratch}/lines", TRADE_LINE)
+
+
 def test_validation_rules(spark):
     from ordercash.operators.validation import source_validation
 
