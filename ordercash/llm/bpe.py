@@ -34,7 +34,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: A space between white space, where a text can't be cut before its words are known.
 SPACES = re.compile(r"\s (?=\s|\Z)")
 #: Words and table entries that a task keeps at once.
-KEPT = 300_000
+KEPT = 150_000
 #: Pieces with more characters are worked out each time, which bounds what a task remembers.
 LONG = 100
 
@@ -62,7 +62,7 @@ class Automaton:
         for time, merge in enumerate(read["model"]["merges"], 1):
             u, v = merge.split(" ") if isinstance(merge, str) else merge
             self._add_gadget(vocab[u], vocab[v], vocab[u + v], time)
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}
         #: Tokens that merges or single bytes make; others in the vocabulary have no arc.
         self.token_of = {x: i for i, x in self.labels.items() if i in self.made or len(x) == 1}
         self.longest = max(map(len, self.token_of))
@@ -75,11 +75,12 @@ class Automaton:
 
     def follows(self, last: int, token: int) -> bool:
         """Whether the state behind ``last`` has an arc for ``token``."""
-        known = self.arcs.get((last, token))
+        arc = last << 32 | token
+        known = self.arcs.get(arc)
         if known is None:
-            if len(self.arcs) > 5 * KEPT:
+            if len(self.arcs) > 2 * KEPT:
                 self.arcs.clear()
-            known = self.arcs[last, token] = self._has_arc(last, token)
+            known = self.arcs[arc] = self._has_arc(last, token)
         return known
 
     def _has_arc(self, left: int, right: int) -> bool:

@@ -25,7 +25,7 @@ from ordercash.llm.bpe import SPACES, WORDS, Automaton, WordMemory, compiled, sp
 
 #: Characters of a chunk, and transitions that a task keeps.
 CHUNK = 1 << 16
-TRANSITIONS = 1_000_000
+TRANSITIONS = 150_000
 
 
 class Transducer:
