@@ -91,7 +91,8 @@ def learn_quality(
     drawn = known.withColumn("_draw", draw).filter(F.col("_draw") < sample / max(known.count(), 1))
     rows = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("text")).join(F.broadcast(drawn), F.col("_doc") == F.col("_id"))
     ordered = rows.select("text", "label", "_draw").repartition(1).sortWithinPartitions("_draw", "label")
-    return bytes(ordered.mapInPandas(fit, "weights binary").first()["weights"])
+    learned = ordered.mapInPandas(fit, "weights binary").first()
+    return bytes(learned["weights"]) if learned else np.zeros(SLOTS + 1, np.float32).tobytes()
 
 
 def score_quality(docs: DataFrame, weights: bytes, text_col: str = "text", score_col: str = "score") -> DataFrame:
