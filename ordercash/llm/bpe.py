@@ -24,6 +24,7 @@ from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -173,6 +174,13 @@ class Encoder:
         return b"".join(out)
 
 
+def few_rows(batches: Iterator[pd.Series], rows: int = 256) -> Iterator[pd.Series]:
+    """The same rows in smaller batches, so that a task never holds the results of a large one."""
+    for batch in batches:
+        for i in range(0, len(batch), rows):
+            yield batch.iloc[i : i + rows]
+
+
 _COMPILED: dict[int, Automaton] = {}
 
 
@@ -197,10 +205,11 @@ def encode_documents(docs: DataFrame, vocabulary: str, text_col: str = "text", i
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def encode(texts):
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         automaton = compiled(definition.value)
-        encoder = _ENCODERS.setdefault(id(automaton), Encoder(automaton))
-        return texts.map(lambda text: np.frombuffer(encoder.encode(text), np.int32))
+        encoder = _ENCODERS.get(id(automaton)) or _ENCODERS.setdefault(id(automaton), Encoder(automaton))
+        for texts in few_rows(batches):
+            yield texts.map(lambda text: np.frombuffer(encoder.encode(text), np.int32))
 
     return docs.withColumn(ids_col, encode(F.coalesce(F.col(text_col), F.lit(""))))
 
@@ -214,8 +223,9 @@ def decode_documents(tokens: DataFrame, vocabulary: str, ids_col: str = "ids", t
         definition = tokens.sparkSession.sparkContext.broadcast(file.read())
 
     @F.pandas_udf(T.StringType())
-    def decode(ids):
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         labels = compiled(definition.value).labels
-        return ids.map(lambda row: b"".join([labels.get(i, b"") for i in row.tolist()]).decode("utf-8", "replace"))
+        for ids in few_rows(batches):
+            yield ids.map(lambda row: b"".join([labels.get(i, b"") for i in row.tolist()]).decode("utf-8", "replace"))
 
     return tokens.withColumn(text_col, decode(F.coalesce(F.col(ids_col), F.array().cast("array<int>"))))

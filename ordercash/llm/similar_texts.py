@@ -37,7 +37,7 @@ STRETCH = 32
 #: N-grams that more texts have in their prefixes link them to one cluster instead of in pairs.
 FREQUENT = 40
 #: N-grams that a task compares at once.
-BLOCK = 1_500_000
+BLOCK = 800_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
