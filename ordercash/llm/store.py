@@ -13,8 +13,8 @@ from ordercash.session import shared_dir
 #: The white space that separates words everywhere in this package.
 SPACE = r"[\x20\x09-\x0D]+"
 
-#: Most rows a side may have to be broadcast; beyond it the join is shuffled.
-BROADCAST_ROWS = 50_000
+#: Most rows a side may have to be broadcast, some 20 MB; beyond it the join is shuffled.
+BROADCAST_ROWS = 200_000
 
 
 def materialise(df: DataFrame, name: str) -> DataFrame:
