@@ -20,15 +20,18 @@ from ordercash import __version__
 from ordercash.operators import (
     attributes,
     billing,
+    closing,
     courses,
     documents,
     ledger,
     parties,
     products,
+    settlement,
     totals,
     validation,
 )
 from ordercash.plans import batch, report, staged
+from ordercash.plans.report_totals import report_totals as totals_of_report
 from ordercash.session import output_dir
 from ordercash.sources.published import publish, read_published
 from ordercash.sources.snapshot import load_snapshot
@@ -311,6 +314,20 @@ def order_year_movements(spark: SparkSession, source: str, from_year: int = YEAR
     return totals.order_year_movements(_tables(spark, source), from_year, to_year)
 
 
+def year_end_cutoff(spark: SparkSession, source: str, first_year: int = BATCH_YEARS[0], last_year: int = BATCH_YEARS[-1]) -> DataFrame:
+    """Instalments to accrue and to defer at each year's close, per order."""
+    return closing.year_end_cutoff(_tables(spark, source), first_year, last_year)
+
+
+def settlement_groups(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Totals of the orders and invoices that shared billing ties together; their members are stored."""
+    t = _tables(spark, source)
+    folder = f"{_out(spark, 'settlement_groups', output, source)}/members"
+    members = settlement.settlement_members(t)
+    members.write.mode("overwrite").parquet(folder)
+    return settlement.settlement_groups(t, spark.read.schema(members.schema).parquet(folder))
+
+
 def ledger_all_years(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The ledger of every fiscal year, stored as a table partitioned by year."""
     return batch.store_ledger(_tables(spark, source), _out(spark, "ledger_all_years", output, source))
@@ -401,6 +418,11 @@ def order_report_for_user(spark: SparkSession, source: str, year: int = YEAR, us
     return report.order_report_for_user(_tables(spark, source), year, user_id)
 
 
+def report_totals(spark: SparkSession, source: str, year: int = YEAR, user_id: int = USER) -> DataFrame:
+    """Totals of a user's yearly report with subtotals, each order counted once."""
+    return totals_of_report(_tables(spark, source), year, user_id)
+
+
 def order_report_export(spark: SparkSession, source: str, year: int = YEAR, structure_id: int | None = STRUCTURE,
                         output: str | None = None) -> DataFrame:
     """Write the yearly unit report as ordered files and read it back."""

@@ -7,7 +7,7 @@ shuffle as one partial row per task rather than as its raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordercash.codes import CODES, Codes
@@ -15,6 +15,8 @@ from ordercash.operators.attributes import order_docs
 from ordercash.operators.ledger import ledger_detail
 from ordercash.sources.tables import Tables
 
+AMOUNTS = ("scheduled", "invoiced", "paid")
+
 
 def _sums() -> list:
     return [
@@ -72,22 +74,24 @@ def cross_unit_invoicing(t: Tables, codes: Codes = CODES, ledger: DataFrame | No
     )
 
 
-def order_year_movements(t: Tables, from_year: int, to_year: int, codes: Codes = CODES) -> DataFrame:
-    """Each order's amounts in two fiscal years and the change, for orders with a ledger row in either.
+def amounts_of(side: str, here: Column) -> list[Column]:
+    """The sums of an order's ledger rows ``here``: 0 without such rows, NULL if they have no known value."""
+    none = F.count_if(here) == 0
+    return [
+        F.when(none, F.lit(0)).otherwise(F.sum(F.when(here, F.col(a)))).cast("decimal(38,6)").alias(f"{a}_{side}") for a in AMOUNTS
+    ]
 
-    An amount is 0 in a year without ledger rows, and NULL when the year has rows but no known value.
-    """
-    detail = ledger_detail(t, [from_year, to_year], codes)
-    amounts = ("scheduled", "invoiced", "paid")
-    columns = []
-    for end, year in (("from", from_year), ("to", to_year)):
-        here = F.col("fiscal_year") == year
-        none = F.count_if(here) == 0
-        columns += [
-            F.when(none, F.lit(0)).otherwise(F.sum(F.when(here, F.col(a)))).cast("decimal(38,6)").alias(f"{a}_{end}") for a in amounts
-        ]
-    per_order = detail.groupBy("order_id", F.col("order_structure_id").alias("structure_id")).agg(*columns)
-    change = [(F.col(f"{a}_to") - F.col(f"{a}_from")).cast("decimal(38,6)").alias(f"{a}_change") for a in amounts]
+
+def changes(per_order: DataFrame, first: str, second: str) -> DataFrame:
+    """Each order's amounts on two sides, as ``amounts_of`` names them, with the change from the first to the second."""
+    change = [(F.col(f"{a}_{second}") - F.col(f"{a}_{first}")).cast("decimal(38,6)").alias(f"{a}_change") for a in AMOUNTS]
     return per_order.select("*", *change).select(
-        "order_id", "structure_id", *(f"{a}_{c}" for a in amounts for c in ("from", "to", "change"))
+        "order_id", "structure_id", *(f"{a}_{c}" for a in AMOUNTS for c in (first, second, "change"))
     )
+
+
+def order_year_movements(t: Tables, from_year: int, to_year: int, codes: Codes = CODES) -> DataFrame:
+    """Each order's amounts in two fiscal years and the change, for orders with a ledger row in either."""
+    year = F.col("fiscal_year")
+    per_order = ledger_detail(t, [from_year, to_year], codes).groupBy("order_id", F.col("order_structure_id").alias("structure_id"))
+    return changes(per_order.agg(*amounts_of("from", year == from_year), *amounts_of("to", year == to_year)), "from", "to")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from ordercash.operators import reference as operators
 from ordercash.sqlref import Raw, reference_sql
 
 
@@ -56,3 +57,13 @@ def report_by_year_batch_sql(years: Iterable[int], user_id: int) -> str:
 
 def orders_in_scope_sql(year: int, structure_id: int | None, user_id: int | None = None) -> str:
     return reference_sql("ordercash.plans", "orders_in_scope", year=year, structure_id=structure_id, user_id=user_id)
+
+
+def report_totals_sql(year: int, user_id: int) -> str:
+    parts = {name: Raw(operators.sql(name)) for name in ("product_theme", "order_enrolment_count")}
+    return reference_sql(
+        "ordercash.plans", "report_totals", **parts,
+        orders_in_scope=Raw(orders_in_scope_sql(year, None, user_id)),
+        resolve_parties=Raw(operators.resolve_parties_sql()),
+        ledger=Raw(operators.order_year_ledger_sql(year)),
+    )
