@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordercash.llm.store import SPACE, broadcast_if_small, materialise, numbered, one_row_each
+from ordercash.llm.store import SPACE, broadcast_if_small, numbered, one_row_each
+from ordercash.sources.working import materialise
 
 FAN_IN = 32
 

@@ -15,7 +15,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordercash.llm.store import broadcast_if_small, let, materialise, numbered
+from ordercash.llm.store import broadcast_if_small, let, numbered
+from ordercash.sources.working import materialise
 
 #: Larger means are drawn as a sum of Poisson numbers with at most this mean.
 PIECE = 8.0

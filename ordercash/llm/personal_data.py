@@ -20,7 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordercash.llm.store import let, materialise
+from ordercash.llm.store import let
+from ordercash.sources.working import materialise
 
 # The guards before the first two keep a search from starting again inside a run that has failed.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordercash.llm.store import SPACE, broadcast_if_small, let, materialise
+from ordercash.llm.store import SPACE, broadcast_if_small, let
+from ordercash.sources.working import materialise
 
 WINDOW = 8
 #: Signals and the least distance above the median from which a document can be dropped.

@@ -18,7 +18,8 @@ import heapq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercash.llm.store import broadcast_if_small, materialise
+from ordercash.llm.store import broadcast_if_small
+from ordercash.sources.working import materialise
 
 #: A document over 1/GRAIN of a shard counts as large.
 GRAIN = 50

@@ -26,8 +26,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercash.llm.components import components
-from ordercash.llm.store import broadcast_if_small, materialise, numbered, one_row_each
+from ordercash.llm.store import broadcast_if_small, numbered, one_row_each
+from ordercash.operators.components import components
+from ordercash.sources.working import materialise
 
 WORDS, PERCENT = 5, 80
 #: Counters for n-grams, and the pieces in which they are added up.

@@ -1,15 +1,12 @@
-"""Intermediate tables and checked broadcasts shared by the corpus operators."""
+"""Table reads, checked broadcasts and column helpers shared by the corpus operators."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercash.session import shared_dir
-
 #: The white space that separates words everywhere in this package.
 SPACE = r"[\x20\x09-\x0D]+"
 
@@ -17,18 +14,6 @@ SPACE = r"[\x20\x09-\x0D]+"
 BROADCAST_ROWS = 200_000
 
 
-def materialise(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new table in the shared checkpoint folder and read it back.
-
-    The table cuts the lineage: executors lost later never cause its inputs to be
-    read again, and readers of several branches share one computation.
-    """
-    spark = df.sparkSession
-    folder = f"{shared_dir(spark)}/ordercash/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
-
-
 def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``rows`` rows (of a few numbers each), else as it is."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
