@@ -1,5 +1,5 @@
 -- Instalments to accrue and to defer at the close of each year, per order.
-WITH scope AS (
+WITH scope AS MATERIALIZED (
     SELECT CASE WHEN i.starts_at IS NOT NULL AND i.starts_at < i.due_at THEN year(i.starts_at) ELSE year(i.due_at) END AS fy,
            o.doc_id AS order_id, o.structure_id, i.amount, v.created_at AS invoiced_at
     FROM instalment i
@@ -11,10 +11,11 @@ WITH scope AS (
       AND (i.invoice_line_id IS NULL
            OR (v.doc_id IS NOT NULL AND (v.doc_type IS NULL OR v.doc_type IN (1400004, 1400049))))
 ),
+years AS (
+    SELECT s.*, CAST(unnest(range(${first_year}, ${last_year} + 1)) AS INTEGER) AS close_year FROM scope s
+),
 closes AS (
-    SELECT CAST(y AS INTEGER) AS close_year, s.*,
-           coalesce(s.invoiced_at < make_timestamp(y + 1, 1, 1, 0, 0, 0), FALSE) AS billed
-    FROM range(${first_year}, ${last_year} + 1) r(y) CROSS JOIN scope s
+    SELECT *, coalesce(invoiced_at < make_timestamp(close_year + 1, 1, 1, 0, 0, 0), FALSE) AS billed FROM years
 )
 SELECT close_year, order_id, structure_id,
        count(*) FILTER (NOT billed) AS accrued_instalments,
