@@ -25,13 +25,18 @@ def distinct_course_links(t: Tables, codes: Codes = CODES) -> DataFrame:
     return scan_link_view(t, codes).distinct()
 
 
-def link_summary(t: Tables, codes: Codes = CODES) -> DataFrame:
-    """Per document: course-link count, non-NULL course count, smallest course id, enrolment count."""
+def link_summary(t: Tables, codes: Codes = CODES, documents: DataFrame | None = None) -> DataFrame:
+    """Per document: course-link count, non-NULL course count, smallest course id, enrolment count.
+
+    With ``documents`` (a frame of ``doc_id``), only their links are aggregated.
+    """
     kind = F.col("link_type")
     is_course = kind == codes.course_link
+    links = t.doc_link.where(kind.isin(codes.course_link, codes.enrolment_link))
+    if documents is not None:
+        links = links.join(documents, "doc_id", "left_semi")
     return (
-        t.doc_link.where(kind.isin(codes.course_link, codes.enrolment_link))
-        .groupBy("doc_id")
+        links.groupBy("doc_id")
         .agg(
             F.count(F.when(is_course, F.lit(1))).alias("course_links"),
             F.count(F.when(is_course, F.col("course_id"))).alias("known_courses"),
@@ -62,24 +67,23 @@ def course_details(t: Tables) -> DataFrame:
     )
 
 
-def primary_courses_from(summary: DataFrame, t: Tables) -> DataFrame:
-    """Primary course of each document with a course link, from ``link_summary`` rows.
+def linked_courses(summary: DataFrame, t: Tables) -> DataFrame:
+    """Primary course with its details, and ``enrolments``, of each row of ``link_summary``.
 
-    The smallest course id, but NULL as soon as one link has a NULL id: a NULL
-    ranks first, which plain ``min`` would skip.
+    The primary course is the smallest course id, but NULL as soon as one link has a NULL id:
+    a NULL ranks first, which plain ``min`` would skip. Without course links it is NULL too.
     """
-    chosen = summary.where(F.col("course_links") > 0).select(
-        "doc_id",
-        F.when(F.col("known_courses") == F.col("course_links"), F.col("min_course_id")).alias("course_id"),
-    )
-    return chosen.join(t.bounded_by(course_details(t), "course"), "course_id", "left").select(
-        "doc_id", "course_id", "ACTION", "LIB_ACTION", "MODALITE_APP", "CODE_LIEU_ACTION", "LIEU_ACTION"
-    )
+    course = F.when(F.col("known_courses") == F.col("course_links"), F.col("min_course_id"))
+    chosen = summary.select("doc_id", course.alias("course_id"), "enrolments")
+    return chosen.join(t.bounded_by(course_details(t), "course"), "course_id", "left")
 
 
 def primary_course(t: Tables, codes: Codes = CODES) -> DataFrame:
-    """One course per document with its title, delivery mode and venue."""
-    return primary_courses_from(link_summary(t, codes), t)
+    """One course per document with a course link, with its title, delivery mode and venue."""
+    with_course = link_summary(t, codes).where(F.col("course_links") > 0)
+    return linked_courses(with_course, t).select(
+        "doc_id", "course_id", "ACTION", "LIB_ACTION", "MODALITE_APP", "CODE_LIEU_ACTION", "LIEU_ACTION"
+    )
 
 
 def order_enrolment_count(t: Tables, codes: Codes = CODES) -> DataFrame:

@@ -12,8 +12,8 @@ merged row carries the order's ledger sums times the number of combinations
 that formed it.
 
 Plan shape: instead of emitting every combination and grouping 35 columns,
-identical attribute rows are first counted per order (one small aggregation
-per attribute), so each output row is formed once and the multiplier is the
+identical attribute rows are first counted per order (all attributes in one
+pass), so each output row is formed once and the multiplier is the
 product of the counts. The ledger is summed per order before it is joined.
 Bounded reference tables are broadcast; the party table, which grows with the
 business, is joined by shuffle and reused for served, billed and author roles.
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from ordercash.codes import CODES, Codes
 from ordercash.functions.expressions import code_id_text, contract_amount, period_date
 from ordercash.operators.attributes import attribute_rows, domain_texts, period_year_span
-from ordercash.operators.courses import link_summary, primary_courses_from
+from ordercash.operators.courses import link_summary, linked_courses
 from ordercash.operators.documents import is_live, status_labels, structure_codes, user_structures
 from ordercash.operators.joins import left_join_on_nullable
 from ordercash.operators.ledger import ledger_detail
@@ -102,38 +102,39 @@ def orders_in_scope(t: Tables, year: int, structure_id: int | None = None, user_
     )
 
 
-def _attribute_counts(t: Tables, order_ids: DataFrame, codes: Codes) -> dict[str, DataFrame]:
-    """Per order, distinct texts of 34, 35 and 43 and distinct domains of 33, with row counts.
+def _attribute_texts(t: Tables, order_ids: DataFrame, codes: Codes) -> DataFrame:
+    """Per order, the distinct texts of 34, 35 and 43 and the distinct domains of 33, each with its row count.
 
-    Each branch filters on the attribute id, which Catalyst pushes into its
-    Parquet scan, so every branch reads and shuffles only its own attribute's
-    rows of the in-scope orders.
+    One pass over the orders' attribute rows gives a row per order with a short list of
+    ``text`` and ``copies`` for each attribute.
     """
+    attribute, value = F.col("attribute_id"), F.col("value")
+    is_domain = attribute == codes.domain_attribute
+    rows = attribute_rows(t, codes.report_attributes).join(
+        order_ids.select(F.col("order_id").alias("entity_id")), "entity_id", "left_semi"
+    )
     counted = (
-        attribute_rows(t, codes.report_attributes)
-        .join(order_ids.select(F.col("order_id").alias("entity_id")), "entity_id", "left_semi")
-        .groupBy("entity_id", "attribute_id", "value")
+        rows.withColumn("domain_id", F.when(is_domain, code_id_text(value)))
+        .join(domain_texts(t), "domain_id", "left")
+        .groupBy("entity_id", "attribute_id", F.when(is_domain, F.col("DOMAINE_ACT")).otherwise(value).alias("text"))
         .agg(F.count(F.lit(1)).alias("copies"))
     )
 
-    def texts(attribute: int, name: str) -> DataFrame:
-        return counted.where(F.col("attribute_id") == attribute).select(
-            F.col("entity_id").alias("order_id"), F.col("value").alias(name), F.col("copies").alias(f"{name}_n")
-        )
+    def texts(attribute_id: int, name: str) -> F.Column:
+        return F.collect_list(F.when(attribute == attribute_id, F.struct("text", "copies"))).alias(name)
 
-    domains = (
-        counted.where(F.col("attribute_id") == codes.domain_attribute)
-        .withColumn("domain_id", code_id_text(F.col("value")))
-        .join(domain_texts(t), "domain_id", "left")
-        .groupBy(F.col("entity_id").alias("order_id"), "DOMAINE_ACT")
-        .agg(F.sum("copies").alias("domain_n"))
+    return counted.groupBy(F.col("entity_id").alias("order_id")).agg(
+        texts(codes.start_attribute, "start_text"),
+        texts(codes.end_attribute, "end_text"),
+        texts(codes.amount_attribute, "amount_text"),
+        texts(codes.domain_attribute, "DOMAINE_ACT"),
     )
-    return {
-        "start": texts(codes.start_attribute, "start_text"),
-        "end": texts(codes.end_attribute, "end_text"),
-        "amount": texts(codes.amount_attribute, "amount_text"),
-        "domain": domains,
-    }
+
+
+def _each_text(combos: DataFrame, name: str) -> DataFrame:
+    """One row for each text in the list ``name``, with its count in ``<name>_n``; NULL and 1 when there is none."""
+    each = combos.withColumn("_each", F.explode_outer(name))
+    return each.withColumns({name: F.col("_each.text"), f"{name}_n": F.coalesce("_each.copies", F.lit(1))}).drop("_each")
 
 
 def _ledger_per_order(t: Tables, years: list[int], mode: str, structure_id: int | None, codes: Codes) -> DataFrame:
@@ -158,16 +159,9 @@ def report_rows(t: Tables, years: Iterable[int], mode: str, structure_id: int |
         "reference", "version", "subject", "internal_ref", "external_ref", "total",
     )
     orders = attach_parties(left_join_on_nullable(orders, author_names(t, codes), "author_id"), t, codes)
-    attrs = _attribute_counts(t, candidates.select("order_id"), codes)
-
-    combos = orders
-    for key, name in (("start", "start_text"), ("end", "end_text"), ("amount", "amount_text")):
-        combos = combos.join(attrs[key], "order_id", "left").withColumn(
-            f"{name}_n", F.coalesce(F.col(f"{name}_n"), F.lit(1))
-        )
-    combos = combos.join(attrs["domain"], "order_id", "left").withColumn(
-        "domain_n", F.coalesce(F.col("domain_n"), F.lit(1))
-    )
+    combos = orders.join(_attribute_texts(t, candidates.select("order_id"), codes), "order_id", "left")
+    for name in ("start_text", "end_text", "amount_text", "DOMAINE_ACT"):
+        combos = _each_text(combos, name)
 
     combos = combos.withColumn("DATE_DEB", period_date(F.col("start_text"))).withColumn(
         "DATE_FIN", period_date(F.col("end_text"))
@@ -181,18 +175,15 @@ def report_rows(t: Tables, years: Iterable[int], mode: str, structure_id: int |
     classes = t.bounded_by(classify_products(t), "product")
     combos = combos.join(classes, "product_id")
     multiplier = (
-        F.col("link_count") * F.col("start_text_n") * F.col("end_text_n") * F.col("amount_text_n") * F.col("domain_n")
+        F.col("link_count") * F.col("start_text_n") * F.col("end_text_n") * F.col("amount_text_n") * F.col("DOMAINE_ACT_n")
     )
 
-    summary = link_summary(t, codes)
-    courses = primary_courses_from(summary, t).withColumnRenamed("doc_id", "order_id")
-    enrolments = summary.select(F.col("doc_id").alias("order_id"), F.col("enrolments"))
+    links = linked_courses(link_summary(t, codes, candidates.select(F.col("order_id").alias("doc_id"))), t)
     ledger = _ledger_per_order(t, years, mode, structure_id, codes)
 
     rows = (
         combos.join(ledger, ["year", "order_id"], "left")
-        .join(courses, "order_id", "left")
-        .join(enrolments, "order_id", "left")
+        .join(links.withColumnRenamed("doc_id", "order_id"), "order_id", "left")
         .join(status_labels(t), "status_id", "left")
         .join(structure_codes(t), "structure_id", "left")
     )

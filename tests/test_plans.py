@@ -10,6 +10,7 @@ FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "Broadcas
 
 
 def _plan(df) -> str:
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", 2000)  # else long filter lists are cut
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -33,3 +34,11 @@ def test_reference_tables_are_broadcast(spark, data_dir):
     t = load_tables(spark, f"{data_dir}/sf0.001")
     plan = report.order_report(t, 2024, 1000)._jdf.queryExecution().optimizedPlan().toString()
     assert "strategy=broadcast" in plan
+
+
+def test_report_reads_attributes_and_links_once(spark, data_dir):
+    t = load_tables(spark, f"{data_dir}/sf0.001")
+    plan = report.order_report(t, 2024, 1000)._jdf.queryExecution().optimizedPlan().toString()
+    relations = [row for row in plan.splitlines() if "Relation [" in row]
+    assert sum("attribute_id#" in row for row in relations) == 1
+    assert sum("link_type#" in row for row in relations) == 1
