@@ -23,6 +23,8 @@ from ordercash.llm.store import numbered
 
 #: Bytes of a dictionary and of a block.
 DICTIONARY, BLOCK = 1 << 16, 1 << 12
+#: Characters that a text gives to a dictionary.
+PIECE = 1 << 13
 #: A document is rejected if the runner-up needs less than this share of bytes more.
 MARGIN = 0.001
 LEVEL = 6
@@ -36,29 +38,58 @@ def plain(text: str) -> bytes:
 
 
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", size: int = DICTIONARY) -> dict[str, bytes]:
-    """A dictionary of at most ``size`` bytes for each language that labels a document.
+    """A dictionary of at most ``size`` bytes for each language that labels a text with letters.
 
-    The dictionaries are filled with a random sample of each language's texts: about twice the bytes that fit
-    are gathered. Rows without a label or text teach nothing. The commonest language comes first.
+    Each language's different texts are taken in random order until its dictionary is full. Long texts give only
+    their first ``PIECE`` letters, unless the language has too few texts for that. The commonest language comes first.
     """
+    return {lang: _fill(texts, size) for lang, texts in _samples(docs, text_col, lang_col, size).items()}
+
+
+def _samples(docs: DataFrame, text_col: str, lang_col: str, size: int) -> dict[str, list[str]]:
+    """Letters of different texts of each language in the order of a hash: at least ``size`` bytes, or all there are."""
+    letters = F.trim(F.regexp_replace(text_col, r"[^\p{L}\p{Nl}\p{No}]+", " "))
+    draw = F.shiftrightunsigned(F.xxhash64(text_col, F.lit(3)), 11).cast("double") / float(1 << 53)
+    # Each level has half the texts of the one before.
+    level = F.floor(-F.log2(F.greatest(draw, F.lit(2.0**-53)))).cast("int")
     known = docs.filter(F.col(lang_col).isNotNull() & (F.octet_length(text_col) > 0)).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
+        F.col(lang_col).alias("lang"), F.octet_length(text_col).alias("n"), draw.alias("draw"), level.alias("level"), letters.alias("text")
     )
-    found = known.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("n")).orderBy(F.desc("n"), "lang")
-    sizes = {r["lang"]: r["n"] for r in found.collect()}
-    if not sizes:
+    each = known.groupBy("lang", "level", "draw").agg(F.sum("n").alias("n"), F.max(F.octet_length(F.left("text", F.lit(PIECE)))).alias("piece"))
+    levels: dict[str, dict[int, int]] = {}
+    total: dict[str, int] = {}
+    for row in each.filter("piece > 0").groupBy("lang", "level").agg(F.sum("n").alias("n"), F.sum("piece").alias("piece")).collect():
+        levels.setdefault(row["lang"], {})[row["level"]] = row["piece"]
+        total[row["lang"]] = total.get(row["lang"], 0) + row["n"]
+    if not levels:
         return {}
-    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, 2.0 * size / n)))
-    draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(3)), 11).cast("double") / float(1 << 53)
-    order = {}
-    for row in known.filter(draw < share[F.col("lang")]).select("lang", "text", draw.alias("draw")).toLocalIterator():
-        order.setdefault(row["lang"], {})[row["text"]] = row["draw"]
-    return {lang: _fill(sorted(order[lang], key=order[lang].get), size) for lang in sizes if lang in order}
+    least, longest = [], []
+    for lang, pieces in levels.items():
+        taken, lowest = 0, 0
+        for lowest in sorted(pieces, reverse=True):
+            taken += pieces[lowest]
+            if taken >= size:
+                break
+        least += [F.lit(lang), F.lit(lowest)]
+        longest += [F.lit(lang), F.lit(PIECE if taken >= size else size)]
+    drawn = known.filter((F.col("text") != "") & (F.col("level") >= F.create_map(*least)[F.col("lang")])).select(
+        "lang", "draw", F.left("text", F.create_map(*longest)[F.col("lang")]).alias("text")
+    )
+    samples: dict[str, list[str]] = {lang: [] for lang in sorted(total, key=lambda x: (-total[x], x))}
+    for row in sorted(drawn.dropDuplicates(["lang", "draw"]).collect(), key=lambda r: r["draw"]):
+        samples[row["lang"]].append(row["text"])
+    return samples
 
 
 def _fill(texts: list[str], size: int) -> bytes:
-    # The end of a dictionary is the cheapest to refer to; what lies before the last ``size`` bytes is cut.
-    return b" ".join(map(plain, texts))[-size:]
+    """The words of the first ``texts`` that fill ``size`` bytes."""
+    taken, n = [], 0
+    for text in texts:
+        if n >= size:
+            break
+        taken.append(plain(text))
+        n += len(taken[-1]) + 1
+    return b" ".join(taken)[:size]
 
 
 class Classifier:

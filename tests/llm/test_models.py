@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 from pyspark.sql import functions as F
 
@@ -15,6 +17,18 @@ def test_languages_are_told_apart(spark, data_dir):
     assert held_out.filter("lang = lang_pred").count() >= 0.95 * held_out.count()
 
 
+def test_every_language_fills_its_dictionary(spark):
+    # Made-up words: one text far longer than all others, many copies of one text, a single text, and digits before letters.
+    rng = random.Random(4)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n))
+    rows = [(prose(400_000), "long")] + [(prose(20), "long") for _ in range(2000)]
+    rows += [("same words again", "copies")] * 3000 + [(prose(80), "copies") for _ in range(400)]
+    rows += [(prose(100_000), "single"), ("7 " * 50_000 + "seul", "late"), ("12 !", "none"), (None, "none")]
+    learned = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    full = language.DICTIONARY
+    assert {lang: len(content) for lang, content in learned.items()} == {"long": full, "copies": full, "single": full, "late": 4}
+
+
 def test_texts_without_letters_have_no_language(odd):
     learned = language.learn_languages(odd)
     judged = language.identify_language(odd, learned).select("text", "language.lang", "language.accepted", "language.score").collect()
