@@ -26,7 +26,14 @@ def test_every_language_fills_its_dictionary(spark):
     rows += [(prose(100_000), "single"), ("7 " * 50_000 + "seul", "late"), ("12 !", "none"), (None, "none")]
     learned = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
     full = language.DICTIONARY
-    assert {lang: len(content) for lang, content in learned.items()} == {"long": full, "copies": full, "single": full, "late": 4}
+    assert {lang: len(content) for lang, content in learned.dictionaries.items()} == {"long": full, "copies": full, "single": full, "late": 4}
+
+
+def test_a_language_without_a_dictionary_is_rejected(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("text", F.col("lang").alias("truth"))
+    kept = language.keep_identified(docs.withColumn("lang", F.when(F.col("truth") != "fr", F.col("truth"))))
+    share = lambda rows: kept.filter(rows).count() / docs.filter(rows).count()
+    assert share("truth = 'fr'") < 0.1 and share("truth != 'fr'") > 0.98
 
 
 def test_texts_without_letters_have_no_language(odd):
