@@ -38,6 +38,16 @@ def test_thresholds_follow_the_source(spark):
     assert not kept.pop(1000) and all(kept.values())
 
 
+def test_limits_withstand_many_poor_texts(spark):
+    # Made-up junk: 30 % of source "a" and all of the small source "b" are full of marks; some words are absurdly long or short.
+    text = lambda i, word: " ".join(word.format(chr(97 + k % 26) * (1 + k % 3), k) for k in range(i % 50, i % 50 + 40))
+    rows = [(i, text(i, "{}w{}..." if i % 10 < 3 else "{}w{}"), "en", "a") for i in range(3000)]
+    rows += [(i, text(i, "{}w{}..."), "en", "b") for i in range(3000, 3300)]
+    rows += [(9000, text(1, "{}" + "x" * 60 + "{}"), "en", "a"), (9001, " ".join("abcdefghijklmnopqrstuvwxyz"), "en", "a")]
+    kept = {r["doc_id"] for r in quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).filter("kept").collect()}
+    assert kept == {i for i in range(3000) if i % 10 >= 3}
+
+
 def test_odd_rows_are_judged_and_searched(odd):
     assert quality_rules.judge_quality(odd).count() == personal_data.find_personal_data(odd).count() == odd.count()
     none = odd.limit(0)
