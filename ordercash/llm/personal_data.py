@@ -5,10 +5,10 @@ always reported. Other long numbers and keys are only candidates. Several labele
 vote on each: patterns, a gazetteer of words that announce such data, and the
 characters around. None is reliable, and nobody has marked the truth, so
 expectation-maximisation estimates from their agreement how often each is right.
-The resulting probabilities train a span classifier on the shape of the candidates,
-which decides.
+The resulting probabilities train a span classifier on the votes and the shape of the
+candidates, which decides for each combination of them.
 
-Votes and shapes have a few dozen combinations; only their counts leave Spark.
+Votes and shapes have at most some thousand combinations; only their counts leave Spark.
 Offsets count characters, ends are exclusive.
 """
 
@@ -120,7 +120,10 @@ def candidates(text: Column, certain: Column) -> Column:
             "marks": before.rlike(r"[=:#\"'(]\s*$"),
             "alone": before.rlike(r"(?:^|[\s\"'=:(])$"),
         }
-        shape = F.concat_ws("/", s["kind"], F.least(F.floor(n / 8), F.lit(6)).cast("string"), F.floor(share * 4).cast("string"))
+        groups = F.transform(F.slice(F.split(value, "[^0-9]+"), 1, 3), lambda g: F.least(F.length(g), F.lit(5)).cast("string"))
+        letters = F.concat(*(value.rlike(x).cast("int").cast("string") for x in ("[a-z]", "[A-Z]", "[+/_=-]")))
+        layout = F.when(s["kind"] == "number", F.array_join(groups, "-")).otherwise(letters)
+        shape = F.concat_ws("/", s["kind"], F.least(n, F.lit(48)).cast("string"), F.floor(share * 4).cast("string"), layout)
         vote = F.concat(*(votes[v].cast("int").cast("string") for v in VOTES))
         return F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), vote.alias("votes"), shape.alias("shape"))
 
@@ -154,25 +157,35 @@ def estimate(counts: dict[str, int], rounds: int = ROUNDS) -> dict[str, float]:
 
 
 def train(shapes: Sequence[tuple[str, str, int]], real: dict[str, float]) -> dict[str, float]:
-    """The classifier: log-odds of each part of a shape, from (votes, shape, count) and the votes' probabilities."""
+    """The classifier: log-odds of each vote and part of a shape, from (votes, shape, count) and the votes' probabilities."""
     yes, no = {"": 1.0}, {"": 1.0}
     for votes, shape, n in shapes:
-        for part in ("", *_parts(shape)):
+        for part in ("", *_votes(votes), *_parts(shape)):
             yes[part] = yes.get(part, 0.5) + n * real[votes]
             no[part] = no.get(part, 0.5) + n * (1 - real[votes])
     base = math.log(yes[""] / no[""])
     return {part: base if not part else math.log(yes[part] / no[part]) - base for part in yes}
 
 
+def is_real(votes: str, shape: str, weights: dict[str, float]) -> bool:
+    """The decision for a combination. The parts of a shape depend on each other, so together they count once."""
+    parts = _parts(shape)
+    return weights[""] + sum(weights[v] for v in _votes(votes)) + sum(weights[p] for p in parts) / len(parts) > 0
+
+
+def _votes(votes: str) -> list[str]:
+    return [f"{name}={vote}" for name, vote in zip(VOTES, votes)]
+
+
 def _parts(shape: str) -> list[str]:
-    kind, length, share = shape.split("/")
-    return [f"{kind}/{length}", f"{kind}/share{share}"]
+    kind, length, share, layout = shape.split("/")
+    return [f"{kind}/{length}", f"{kind}/share{share}", f"{kind}/layout{layout}"]
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``base`` (certain spans) and ``added`` (those the classifier accepts) of every document.
 
-    Spans are structs of ``kind``, ``start`` and ``end``, by kind and start. NULL and empty texts have none;
+    Spans are structs of ``kind``, ``start`` and ``end``, by kind and start. Digits inside an added secret are no number. NULL and empty texts have none;
     repeated rows are searched one by one.
     """
     bare = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
@@ -184,9 +197,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     for row in voted:
         counts[row["votes"]] = counts.get(row["votes"], 0) + row["count"]
     weights = train([tuple(row) for row in voted], estimate(counts)) if counts else {"": 0.0}
-    accepted = sorted({row["shape"] for row in voted if weights[""] + sum(weights[p] for p in _parts(row["shape"])) > 0})
-    real = lambda m: m["shape"].isin(accepted) if accepted else F.lit(False)
-    return spans.select("doc_id", "base", F.transform(F.filter("maybe", real), bare).alias("added"))
+    accepted = sorted(f"{row['votes']}/{row['shape']}" for row in voted if is_real(row["votes"], row["shape"], weights))
+    real = lambda m: F.concat_ws("/", m["votes"], m["shape"]).isin(accepted) if accepted else F.lit(False)
+    within = lambda m, secrets: (m["kind"] == "number") & F.exists(secrets, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
+    added = let(
+        F.filter("maybe", real),
+        lambda found: let(F.filter(found, lambda m: m["kind"] == "secret"), lambda secrets: F.filter(found, lambda m: ~within(m, secrets))),
+    )
+    return spans.select("doc_id", "base", F.transform(added, bare).alias("added"))
 
 
 def count_kind(spans: str, kind: str) -> Column:

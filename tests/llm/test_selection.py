@@ -89,6 +89,13 @@ def test_announced_secrets_are_added(spark):
     assert all(len(spans) == i % 2 for i, spans in added.items())
 
 
+def test_announced_numbers_are_told_from_timestamps(spark):
+    # Made-up personal numbers among many timestamps.
+    rows = [(i, f"SSN: {100 + i % 800}-{10 + i % 89}-{1000 + i}" if i % 40 == 0 else f"it ran at 2024-01-{10 + i % 20} 10:{10 + i % 50} again") for i in range(4000)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"] for r in found.filter(F.size("added") > 0).collect()} == set(range(0, 4000, 40))
+
+
 def test_poisson_copies_reach_the_target_shares(spark):
     docs = spark.range(40_000).selectExpr("id doc_id", "if(id % 10 < 9, 'big', 'small') source")
     mixed = mixing.poisson_mix(docs, weights={"big": 1, "small": 3})
