@@ -12,9 +12,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercash.llm import bpe, exact_dedup, language, mixing, quality_model, quality_rules, sharding, similar_texts, token_counts
+from ordercash.llm import (
+    alignment,
+    bpe,
+    byte_tokens,
+    exact_dedup,
+    language,
+    manifest,
+    mixing,
+    quality_model,
+    quality_rules,
+    sharding,
+    similar_texts,
+    token_counts,
+)
 from ordercash.llm import personal_data as personal_data_spans
 from ordercash.llm.store import read_table
+from ordercash.sources.working import materialise
 
 SHARDS = 24
 
@@ -95,3 +109,58 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
 def similar_texts_groups(spark: SparkSession, source: str) -> DataFrame:
     """Number of 5-word shingles and the group of near copies of every document."""
     return similar_texts.similar_groups(read_table(spark, source, "documents"))
+
+
+def byte_tokens_round_trip(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """Token count and checksums of the packed tokens by rank, and of the bytes decoded from them."""
+    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    decoded = byte_tokens.decode_bytes(byte_tokens.encode_bytes(docs, ranks).drop("text"), ranks)
+    tokens = F.col("encoded.tokens")
+    return decoded.select(
+        "doc_id",
+        (F.octet_length(tokens) / 4).cast("long").alias("n_tokens"),
+        F.sha2(tokens, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, source: str) -> DataFrame:
+    """Digests and proof of every document, and whether they show that one document in five has been altered.
+
+    The alteration lower-cases the letters A to Z of the text; all other columns stay.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = read_table(spark, source, "documents").select(*columns)
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    suspect = F.when(altered, manifest.row_digest(*columns[:-1], lowered))
+    proven = manifest.prove_rows(docs.withColumn("suspect", suspect), columns, keep=["doc_id", "suspect"])
+    folded = manifest.fold(F.coalesce("suspect", "leaf"), F.col("path"))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def aligned_tokens(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how usual its links are in all documents."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = alignment.align_tokens(read_table(spark, source, "documents").select("doc_id", "text"), *files)
+    groups = F.when(F.col("aligned.n_groups") > 0, F.sha2("aligned.groups", 256)).otherwise("")
+    columns = ["aligned.n_a", "aligned.n_b", "aligned.n_groups", "aligned.links", "aligned.times"]
+    rows = materialise(
+        aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", *columns, groups.alias("groups_sha256")), "aligned"
+    )
+    rated = alignment.rate_links(rows, alignment.count_links(rows))
+    zero = F.lit(0).cast("long")
+    return rows.join(rated, "row", "left").select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        "n_groups",
+        F.aggregate("times", zero, lambda total, n: total + n).alias("n_links"),
+        F.coalesce("n_best", zero).alias("n_best"),
+        F.coalesce("count_sum", zero).alias("count_sum"),
+        "groups_sha256",
+    )
