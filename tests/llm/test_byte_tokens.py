@@ -57,7 +57,7 @@ def test_long_words_merge_like_short_ones(codec):
 
 def test_slices_decode_alone(codec):
     tokens, ends = next(codec.encode(["several words in a row"]))
-    assert codec.decode(tokens[8:], ends[8:]) == codec.decode(tokens[8:]) == b" in a row"
+    assert codec.decode(tokens[12:], ends[12:]) == codec.decode(tokens[12:]) == b" in a row"
     assert codec.decode(np.array([10**6, 64], "<u4").tobytes()) == b"a"
 
 
