@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -44,6 +46,9 @@ def align(ends_a: list[int], ends_b: list[int]) -> Groups:
     groups, todo = [], [(0, len(ends_a), 0, len(ends_b))]
     while todo:
         a, to_a, b, to_b = todo.pop()
+        if to_a - a == 1 or to_b - b == 1:
+            groups.append((slice(a, to_a), slice(b, to_b)))
+            continue
         middle = (a + to_a - 1) // 2
         for i in _outwards(a, middle, to_a - 1):
             j = bisect_left(ends_b, ends_a[i], b, to_b - 1)
@@ -88,9 +93,9 @@ class Aligner(dict):
         if not b"".join(labels_a) == b"".join(labels_b) == b" " + text.encode():
             return None
         groups = align(list(accumulate(map(len, labels_a))), list(accumulate(map(len, labels_b))))
-        written = ";".join(f"{','.join(map(str, a[i]))}|{','.join(map(str, b[j]))}" for i, j in groups)
-        links = [x << 32 | y for i, j in groups for x in a[i] for y in b[j]]
-        return written, np.array(links, np.int64).tobytes(), len(a), len(b), len(groups)
+        written = ";".join([",".join(map(str, a[i])) + "|" + ",".join(map(str, b[j])) for i, j in groups])
+        links = array("q", [x << 32 | y for i, j in groups for x in a[i] for y in b[j]])
+        return written, links.tobytes(), len(a), len(b), len(groups)
 
     def _learn(self, pieces: set[str]) -> dict[str, tuple | None]:
         """What is to be known of new pieces; short ones are kept."""
@@ -117,7 +122,10 @@ class Aligner(dict):
             yield ";".join(groups), pairs, times.astype(np.int32), sum(n_a), sum(n_b), sum(n_groups)
 
 
-_ALIGNERS: dict[int, Aligner] = {}
+@lru_cache(maxsize=4)
+def _aligner(vocabulary: str, model: bytes) -> Aligner:
+    """The aligner of two vocabulary files, made once in each Python process."""
+    return Aligner(vocabulary, model)
 
 
 def align_tokens(docs: DataFrame, vocabulary: str, model: str, text_col: str = "text", column: str = "aligned") -> DataFrame:
@@ -137,8 +145,7 @@ def align_tokens(docs: DataFrame, vocabulary: str, model: str, text_col: str = "
 
     @F.pandas_udf("groups string, links array<long>, times array<int>, n_a long, n_b long, n_groups long")
     def aligned(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        key = hash(shared.value)
-        aligner = _ALIGNERS.get(key) or _ALIGNERS.setdefault(key, Aligner(*shared.value))
+        aligner = _aligner(*shared.value)
         for texts in few_rows(batches):
             yield pd.DataFrame(aligner.align_texts(texts.tolist()), columns=["groups", "links", "times", "n_a", "n_b", "n_groups"])
 

@@ -21,6 +21,7 @@ import base64
 import heapq
 import unicodedata
 from collections.abc import Iterator
+from functools import cached_property, lru_cache
 from itertools import product
 
 import numpy as np
@@ -28,12 +29,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordercash.llm.bpe import few_rows
+
 #: Stands between texts that are scanned together; no text can hold this code.
 END = "\ud800"
 #: Characters scanned at once, and characters that one task composes in a row.
 WINDOW, BLOCK = 1 << 19, 256
 #: Words that a task remembers, and the most bytes of such a word.
-KEPT, LONG = 600_000, 100
+KEPT, LONG = 400_000, 100
 
 CLASSES = ("letter", "digit", "mark", "'", " ", "white", "stmd", "rv", "l", "e", "end")
 STATES = ("closed", "letter", "digit", "mark", " ", "white", "'", "'r", "'l")
@@ -220,7 +223,6 @@ class Codec(dict):
 
     def __init__(self, ranks: bytes) -> None:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.finder, self.pairs = WordFinder(), PairTable(self.ranks)
         # The labels of all tokens in a row; numbers that are no token share an empty one at the end.
         by_rank = sorted((rank, token) for token, rank in self.ranks.items())
         self.widths = np.zeros(by_rank[-1][0] + 2, np.int32)
@@ -228,6 +230,14 @@ class Codec(dict):
         self.label_at = (np.cumsum(self.widths) - self.widths).astype(np.int32)
         self.labels = np.frombuffer(b"".join(token for _, token in by_rank), np.uint8)
 
+    @cached_property
+    def finder(self) -> WordFinder:
+        return WordFinder()
+
+    @cached_property
+    def pairs(self) -> PairTable:
+        return PairTable(self.ranks)
+
     def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
         """The packed tokens of new words; those that aren't too long are kept."""
         long = {word: np.array(merge_pairs(word, self.ranks), "<u4").tobytes() for word in words if len(word) > LONG}
@@ -317,13 +327,10 @@ class Codec(dict):
         return b"".join(out)
 
 
-_CODECS: dict[int, Codec] = {}
-
-
+@lru_cache(maxsize=4)
 def _codec(ranks: bytes) -> Codec:
     """The codec of a file of ranks, made once in each Python process."""
-    key = hash(ranks)
-    return _CODECS.get(key) or _CODECS.setdefault(key, Codec(ranks))
+    return Codec(ranks)
 
 
 def _read(docs: DataFrame, ranks: str):
@@ -341,8 +348,9 @@ def encode_bytes(docs: DataFrame, ranks: str, text_col: str = "text", column: st
     shared = _read(docs, ranks)
 
     @F.pandas_udf("tokens binary, ends binary")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(_codec(shared.value).encode(texts.tolist()), columns=["tokens", "ends"])
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in few_rows(batches):
+            yield pd.DataFrame(_codec(shared.value).encode(texts.tolist()), columns=["tokens", "ends"])
 
     return docs.withColumn(column, encode(F.coalesce(F.col(text_col), F.lit(""))))
 
@@ -355,8 +363,10 @@ def decode_bytes(docs: DataFrame, ranks: str, encoded_col: str = "encoded", colu
     shared = _read(docs, ranks)
 
     @F.pandas_udf("binary")
-    def decode(tokens: pd.Series, ends: pd.Series) -> pd.Series:
-        return pd.Series(map(_codec(shared.value).decode, tokens, ends), dtype=object)
+    def decode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for tokens, ends in batches:
+            for part in few_rows([pd.Series(zip(tokens, ends, strict=True), dtype=object)]):
+                yield pd.Series([_codec(shared.value).decode(*row) for row in part], dtype=object)
 
     encoded = F.col(encoded_col)
     return docs.withColumn(column, decode(F.coalesce(encoded["tokens"], F.lit(b"")), encoded["ends"]))
