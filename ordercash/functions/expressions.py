@@ -15,10 +15,10 @@ LEDGER_MONEY = "decimal(38,6)"
 
 # Accepted layouts of a period date stored as text: dd/MM/yyyy, yyyy-MM-dd and
 # yyyyMMdd, each optionally followed by a space and HH:mm:ss. Texts are first
-# rewritten to the ISO layout, then checked against it.
+# rewritten to the ISO layout, then checked against it. There is no year 0.
 DAY_FIRST = (r"^(\d{2})/(\d{2})/(\d{4})", "$3-$2-$1")
 COMPACT = (r"^(\d{4})(\d{2})(\d{2})", "$1-$2-$3")
-ISO_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:[0-5]\d)?$"
+ISO_TEXT = r"^(?!0000)\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:[0-5]\d)?$"
 # Date that blank period text stands for in the order system.
 BLANK_DATE = dt.datetime(1900, 1, 1)
 

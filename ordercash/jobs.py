@@ -18,17 +18,23 @@ from pyspark.sql import functions as F
 
 from ordercash import __version__
 from ordercash.operators import (
+    amendments,
     attributes,
     billing,
     closing,
+    contracts,
     courses,
+    credit_sources,
     documents,
+    duplicates,
     ledger,
     parties,
     products,
+    schedule,
     settlement,
     totals,
     validation,
+    versions,
 )
 from ordercash.plans import batch, report, staged
 from ordercash.plans.report_totals import report_totals as totals_of_report
@@ -399,6 +405,46 @@ def primary_course(spark: SparkSession, source: str) -> DataFrame:
     return courses.primary_course(_tables(spark, source))
 
 
+# Finding what was entered twice, changed or cut off, and following it through time.
+
+def party_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Pairs of parties that may be the same, among the known ones and those to be imported."""
+    return duplicates.party_duplicates(_tables(spark, source))
+
+
+def amendment_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """What drafted amendments change, per order and product; the pairs of lines are written as ``pairs``."""
+    folder = f"{_out(spark, 'amendment_changes', output, source)}/pairs"
+    pairs = amendments.amendment_pairs(_tables(spark, source))
+    pairs.write.mode("overwrite").parquet(folder)
+    return amendments.changes_of_pairs(spark.read.schema(pairs.schema).parquet(folder))
+
+
+def credit_source_candidates(spark: SparkSession, source: str) -> DataFrame:
+    """The likeliest invoice line of each credit line whose source line doesn't exist."""
+    return credit_sources.credit_source_candidates(_tables(spark, source))
+
+
+def overlapping_contracts(spark: SparkSession, source: str) -> DataFrame:
+    """Orders of one client for one product whose periods overlap."""
+    return contracts.overlapping_contracts(_tables(spark, source))
+
+
+def version_at_enrolment(spark: SparkSession, source: str) -> DataFrame:
+    """The version of the order in force when each enrolment was linked."""
+    return versions.version_at_enrolment(_tables(spark, source))
+
+
+def open_schedule_peaks(spark: SparkSession, source: str, first_year: int = BATCH_YEARS[0], last_year: int = BATCH_YEARS[-1]) -> DataFrame:
+    """Highest amount ordered and not yet invoiced per unit and calendar year."""
+    return schedule.open_schedule_peaks(_tables(spark, source), first_year, last_year)
+
+
+def billing_delay_curve(spark: SparkSession, source: str, as_of: dt.datetime = BACKLOG_DATE) -> DataFrame:
+    """Share of instalments still uninvoiced so many days after their due date, per unit."""
+    return schedule.billing_delay_curve(_tables(spark, source), as_of)
+
+
 # Reports.
 
 def orders_in_scope(spark: SparkSession, source: str, year: int = YEAR, structure_id: int | None = STRUCTURE,

@@ -11,13 +11,13 @@ WITH typed AS (
            END AS d,
            CASE WHEN regexp_full_match(replace(tv, ',', '.'), '[+-]?(\d+(\.\d*)?|\.\d+)')
                 THEN TRY_CAST(round(TRY_CAST(replace(tv, ',', '.') AS DECIMAL(38,10)), 2) AS DECIMAL(12,2)) END AS amt,
-           CASE WHEN regexp_full_match(tv, '\d+') THEN TRY_CAST(tv AS BIGINT) END AS dom_id
+           regexp_full_match(tv, '\d+') AS is_id
     FROM (SELECT *, regexp_replace(value, '^\s+|\s+$', '', 'g') AS tv
           FROM attribute_value WHERE attribute_id IN (33, 34, 35, 43))
 )
 SELECT entity_id, attribute_id, value, count(*) AS copies
 FROM typed
-WHERE NOT coalesce(tv = '' OR CASE WHEN attribute_id IN (34, 35) THEN d IS NOT NULL
+WHERE value IS NOT NULL AND NOT coalesce(tv = '' OR CASE WHEN attribute_id IN (34, 35) THEN d IS NOT NULL
                                    WHEN attribute_id = 43 THEN amt IS NOT NULL
-                                   ELSE dom_id IS NOT NULL END, false)
+                                   ELSE is_id END, false)
 GROUP BY entity_id, attribute_id, value

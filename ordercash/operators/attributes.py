@@ -95,8 +95,8 @@ def typed_attributes(t: Tables, codes: Codes = CODES, entities: DataFrame | None
 def attribute_parse_failures(t: Tables, codes: Codes = CODES) -> DataFrame:
     """Distinct attribute texts of 33, 34, 35 and 43 that are neither blank nor readable.
 
-    A readable domain id unknown to the code list is not a failure. ``copies``
-    counts identical rows.
+    Neither a NULL value nor a readable domain id unknown to the code list is a
+    failure. ``copies`` counts identical rows.
     """
     rows = attribute_rows(t, codes.report_attributes)
     attribute = F.col("attribute_id")
@@ -107,7 +107,7 @@ def attribute_parse_failures(t: Tables, codes: Codes = CODES) -> DataFrame:
         .otherwise(code_id_readable(value))
     )
     return (
-        rows.where(~F.coalesce(readable, F.lit(False)))
+        rows.where(value.isNotNull() & ~F.coalesce(readable, F.lit(False)))
         .groupBy("entity_id", "attribute_id", "value")
         .agg(F.count(F.lit(1)).alias("copies"))
     )

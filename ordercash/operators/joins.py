@@ -23,3 +23,8 @@ def left_join_on_nullable(left: DataFrame, right: DataFrame, key: str) -> DataFr
     salted = left.withColumn("_salt", F.when(missing, F.pmod(F.xxhash64(*left.columns), F.lit(SALTS)) + 1).otherwise(0))
     # The same expression on the right keeps the salt from being folded into a constant.
     return salted.join(right.withColumn("_salt", F.when(missing, -1).otherwise(0).cast("long")), [key, "_salt"], "left").drop("_salt")
+
+
+def broadcast_within(df: DataFrame, rows: int = 200_000) -> DataFrame:
+    """``df``, of a few numbers a row, marked for broadcast if it has at most ``rows`` rows; else the join shuffles."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

@@ -90,8 +90,24 @@ def resolve_parties_sql() -> str:
     return sql("resolve_parties", party_profile=Raw(sql("party_profile")))
 
 
+def _moment(when: dt.datetime) -> Raw:
+    return Raw(f"TIMESTAMP '{when:%Y-%m-%d %H:%M:%S}'")
+
+
 def billing_backlog_sql(as_of: dt.datetime) -> str:
-    return sql("billing_backlog", as_of=Raw(f"TIMESTAMP '{as_of:%Y-%m-%d %H:%M:%S}'"))
+    return sql("billing_backlog", as_of=_moment(as_of))
+
+
+def overlapping_contracts_sql() -> str:
+    return sql("overlapping_contracts", typed_attributes=Raw(typed_attributes_sql()))
+
+
+def open_schedule_peaks_sql(first_year: int, last_year: int) -> str:
+    return sql("open_schedule_peaks", dated_instalments=Raw(sql("dated_instalments")), first_year=first_year, last_year=last_year)
+
+
+def billing_delay_curve_sql(as_of: dt.datetime) -> str:
+    return sql("billing_delay_curve", dated_instalments=Raw(sql("dated_instalments")), as_of=_moment(as_of))
 
 
 def cross_unit_invoicing_sql() -> str:

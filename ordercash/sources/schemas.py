@@ -126,6 +126,15 @@ CODE_LIST = _struct(
     ("text1", StringType()),
 )
 
+PARTY_IMPORT = PARTY
+
+DRAFT_LINE = _struct(
+    ("draft_line_id", LongType()),
+    ("doc_id", LongType()),
+    ("product_id", LongType()),
+    ("total", MONEY),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "trade_doc": TRADE_DOC,
     "trade_line": TRADE_LINE,
@@ -141,6 +150,12 @@ SCHEMAS: dict[str, StructType] = {
     "code_list": CODE_LIST,
 }
 
+# Tables that wait to be taken into the books; snapshots don't hold them.
+PENDING_SCHEMAS: dict[str, StructType] = {
+    "party_import": PARTY_IMPORT,
+    "draft_line": DRAFT_LINE,
+}
+
 # Columns each table promises never to hold NULL.
 NOT_NULL: dict[str, tuple[str, ...]] = {
     "trade_doc": ("created_at", "doc_id", "doc_type", "reference"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordercash.sources.fs import data_files, fingerprint
-from ordercash.sources.schemas import REFERENCE_TABLES, SCHEMAS
+from ordercash.sources.schemas import PENDING_SCHEMAS, REFERENCE_TABLES, SCHEMAS
 
 # Files already checked against their declared schema, and reference-table row
 # counts, keyed by file fingerprint: a file that changes is checked again.
@@ -66,7 +66,7 @@ def check_files(spark: SparkSession, path: str, schema: StructType) -> None:
 
 
 class Tables:
-    """The twelve source tables of one snapshot, read lazily from ``root``.
+    """The source tables of one snapshot, and those pending beside them, read lazily from ``root``.
 
     Tables may also be given directly as DataFrames (``frames``), which take
     precedence over the folder.
@@ -82,12 +82,13 @@ class Tables:
         self._ref_counts: dict[str, int] | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SCHEMAS:
+        schema = None if name.startswith("_") else SCHEMAS.get(name) or PENDING_SCHEMAS.get(name)
+        if schema is None:
             raise AttributeError(name)
         if name not in self._frames:
             if self.root is None:
                 raise KeyError(f"table {name} was not given")
-            self._frames[name] = read_table(self.spark, table_path(self.root, name), SCHEMAS[name], self.check)
+            self._frames[name] = read_table(self.spark, table_path(self.root, name), schema, self.check)
             self._read_from_root[name] = True
         return self._frames[name]
 

@@ -10,7 +10,7 @@ import datetime as dt
 from decimal import Decimal
 
 from ordercash.codes import CODES
-from ordercash.sources.schemas import SCHEMAS
+from ordercash.sources.schemas import PENDING_SCHEMAS, SCHEMAS
 from ordercash.sources.tables import Tables
 
 D = Decimal
@@ -21,7 +21,7 @@ OPEN = 901
 def tables(spark, rows: dict[str, list[dict]]) -> Tables:
     """``Tables`` from lists of dict rows; missing columns are NULL, missing tables empty."""
     frames = {}
-    for name, schema in SCHEMAS.items():
+    for name, schema in (SCHEMAS | PENDING_SCHEMAS).items():
         data = [tuple(r.get(f) for f in schema.fieldNames()) for r in rows.get(name, [])]
         frames[name] = spark.createDataFrame(data, schema)
     return Tables(spark, frames=frames)

@@ -105,6 +105,7 @@ def test_parse_failures_keep_text_and_count_copies(spark):
         dict(entity_id=1, attribute_id=33, value="999999"),
         dict(entity_id=1, attribute_id=33, value="5OO1"),
         dict(entity_id=1, attribute_id=12, value="free text"),
+        *(dict(entity_id=2, attribute_id=a, value=None) for a in (33, 34, 35, 43)),
     ])
     got = _rows(attributes.attribute_parse_failures(tables(spark, rows)), "attribute_id", "value", "copies")
     assert got == [(33, "5OO1", 1), (34, "31/02/2024", 2), (43, "1 234,5", 1)]

@@ -41,6 +41,9 @@ def test_fiscal_year(spark, start, due, year):
         ("", dt.datetime(1900, 1, 1)),
         ("   ", dt.datetime(1900, 1, 1)),
         ("31/02/2024", None),
+        ("0000-01-01", None),
+        ("01/01/0000 10:00:00", None),
+        ("0001-01-01", dt.datetime(1, 1, 1)),
         ("028/09/2025", None),
         ("2024/01/01", None),
         ("01/01/2024 25:00:00", None),
