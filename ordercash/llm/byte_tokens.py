@@ -25,18 +25,16 @@ from functools import cached_property, lru_cache
 from itertools import product
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordercash.llm.bpe import few_rows
-
 #: Stands between texts that are scanned together; no text can hold this code.
 END = "\ud800"
 #: Characters scanned at once, and characters that one task composes in a row.
 WINDOW, BLOCK = 1 << 19, 256
 #: Words that a task remembers, and the most bytes of such a word.
-KEPT, LONG = 400_000, 100
+KEPT, LONG = 250_000, 100
 
 CLASSES = ("letter", "digit", "mark", "'", " ", "white", "stmd", "rv", "l", "e", "end")
 STATES = ("closed", "letter", "digit", "mark", " ", "white", "'", "'r", "'l")
@@ -333,6 +331,13 @@ def _codec(ranks: bytes) -> Codec:
     return Codec(ranks)
 
 
+def few_rows(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
+    """The same rows in smaller batches, so that a task never holds the results of a large one."""
+    for batch in batches:
+        for i in range(0, len(batch), rows):
+            yield batch.slice(i, rows)
+
+
 def _read(docs: DataFrame, ranks: str):
     with open(ranks, "rb") as file:
         return docs.sparkSession.sparkContext.broadcast(file.read())
@@ -347,10 +352,11 @@ def encode_bytes(docs: DataFrame, ranks: str, text_col: str = "text", column: st
     """
     shared = _read(docs, ranks)
 
-    @F.pandas_udf("tokens binary, ends binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("tokens binary, ends binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in few_rows(batches):
-            yield pd.DataFrame(_codec(shared.value).encode(texts.tolist()), columns=["tokens", "ends"])
+            columns = zip(*_codec(shared.value).encode(texts.to_pylist()), strict=True)
+            yield pa.StructArray.from_arrays([pa.array(column, pa.binary()) for column in columns], ["tokens", "ends"])
 
     return docs.withColumn(column, encode(F.coalesce(F.col(text_col), F.lit(""))))
 
@@ -362,11 +368,12 @@ def decode_bytes(docs: DataFrame, ranks: str, encoded_col: str = "encoded", colu
     """
     shared = _read(docs, ranks)
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for tokens, ends in batches:
-            for part in few_rows([pd.Series(zip(tokens, ends, strict=True), dtype=object)]):
-                yield pd.Series([_codec(shared.value).decode(*row) for row in part], dtype=object)
+    @F.arrow_udf("binary")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in few_rows(batches):
+            tokens, ends = (rows.field(name).to_pylist() for name in ("tokens", "ends"))
+            yield pa.array(map(_codec(shared.value).decode, tokens, ends), pa.binary())
 
     encoded = F.col(encoded_col)
-    return docs.withColumn(column, decode(F.coalesce(encoded["tokens"], F.lit(b"")), encoded["ends"]))
+    tokens = F.coalesce(encoded["tokens"], F.lit(b""))
+    return docs.withColumn(column, decode(F.struct(tokens.alias("tokens"), encoded["ends"].alias("ends"))))
