@@ -20,6 +20,7 @@ from __future__ import annotations
 import base64
 import heapq
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from itertools import product
@@ -34,7 +35,7 @@ END = "\ud800"
 #: Characters scanned at once, and characters that one task composes in a row.
 WINDOW, BLOCK = 1 << 19, 256
 #: Words that a task remembers, and the most bytes of such a word.
-KEPT, LONG = 250_000, 100
+KEPT, LONG = 100_000, 100
 
 CLASSES = ("letter", "digit", "mark", "'", " ", "white", "stmd", "rv", "l", "e", "end")
 STATES = ("closed", "letter", "digit", "mark", " ", "white", "'", "'r", "'l")
@@ -163,14 +164,14 @@ class PairTable:
     NONE = np.iinfo(np.int64).max
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        halves = {
-            ranks[token[:i]] << 32 | ranks[token[i:]]: rank
-            for token, rank in ranks.items()
-            for i in range(1, len(token))
-            if token[:i] in ranks and token[i:] in ranks
-        }
-        self.codes = np.array(sorted(halves), np.int64)
-        self.joined = np.array([halves[code] for code in self.codes.tolist()], np.int64)
+        codes, joined = array("q"), array("q")
+        for token, rank in ranks.items():
+            for i in range(1, len(token)):
+                if (left := ranks.get(token[:i])) is not None and (right := ranks.get(token[i:])) is not None:
+                    codes.append(left << 32 | right)
+                    joined.append(rank)
+        order = np.argsort(codes)
+        self.codes, self.joined = np.array(codes)[order], np.array(joined)[order]
         self.byte = np.array([ranks[bytes((b,))] for b in range(256)], np.int64)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
