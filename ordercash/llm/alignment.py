@@ -34,7 +34,7 @@ from ordercash.sources.working import materialise
 #: A space behind another character, with more text to come.
 CUT = re.compile(r"(?<=\S) (?!\Z)")
 #: Pieces that a task remembers, and the most characters of such a piece.
-KEPT, LONG = 400_000, 100
+KEPT, LONG = 300_000, 100
 #: The most pairs that are sent to every executor.
 FREQUENT = 200_000
 
