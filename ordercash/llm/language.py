@@ -13,11 +13,11 @@ Only letters count: case, digits and marks are left out of dictionaries and text
 from __future__ import annotations
 
 import math
-import re
 from bisect import bisect_left
 from typing import NamedTuple
 
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ MARGINS = (0.0, 0.05, 0.08, 0.07, 0.07, 0.05, 0.07, 0.04, 0.04)
 #: Most texts that margins are measured on, and the fewest for a length.
 PROBES, LEAST_PROBES = 1000, 30
 LEVEL = 6
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+NOT_LETTERS = regex.compile(r"\P{L}+")
 UNKNOWN = "und"
 
 
@@ -109,7 +109,7 @@ def _quantile(values: list[float], share: float) -> float:
 
 def _samples(docs: DataFrame, text_col: str, lang_col: str, size: int) -> dict[str, list[str]]:
     """Letters of different texts of each language in the order of a hash: at least ``SAMPLE`` times ``size`` bytes, or all there are."""
-    letters = F.trim(F.regexp_replace(text_col, r"[^\p{L}\p{Nl}\p{No}]+", " "))
+    letters = F.trim(F.regexp_replace(text_col, r"\P{L}+", " "))
     draw = F.shiftrightunsigned(F.xxhash64(text_col, F.lit(3)), 11).cast("double") / float(1 << 53)
     # Each level has half the texts of the one before.
     level = F.floor(-F.log2(F.greatest(draw, F.lit(2.0**-53)))).cast("int")

@@ -287,11 +287,18 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` with one document left of each group, that with the smallest id; all columns stay.
 
-    Rows without an id stay, and of rows that repeat an id, one stays.
+    Rows without an id stay. Rows that repeat an id are told apart by their texts; of those with equal
+    texts, one stays.
     """
     rows, (key, text) = numbered(docs, id_col, text_col)
+    names = rows.columns
+    counted = rows.filter(key.isNotNull()).groupBy(key.alias("_repeated")).count().filter("count > 1").select("_repeated")
+    counted = materialise(counted, "repeated")
+    if not counted.isEmpty():
+        rows = rows.join(broadcast_if_small(counted), key == F.col("_repeated"), "left")
+        key = F.when(F.col("_repeated").isNull(), key).otherwise(F.xxhash64(key, text))
     groups = materialise(similar_groups(rows.select(key.alias("doc_id"), text.alias("text"))).select("doc_id", "component_id"), "groups")
     others = broadcast_if_small(groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_id")).distinct())
     kept = rows.join(others, key == F.col("_id"), "left_anti")
     repeated = groups.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    return one_row_each(kept, key, repeated).toDF(*docs.columns)
+    return one_row_each(kept, key, repeated).select(*names).toDF(*docs.columns)

@@ -79,6 +79,13 @@ def test_drop_similar_keeps_odd_rows(odd):
     assert similar_texts.drop_similar(odd.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_stay(spark):
+    text = "a text with more than a few words in it"
+    docs = spark.createDataFrame([(1, text), (7, text), (7, "quite another one"), (7, "and a third"), (8, "last")], "doc_id long, text string")
+    left = [r["text"] for r in similar_texts.drop_similar(docs).collect()]
+    assert sorted(left) == sorted([text, "quite another one", "and a third", "last"])
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     found = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "x long, y long")).collect()}

@@ -63,3 +63,7 @@ def test_stages_keep_the_columns(spark, odd):
         assert made.count() >= 1 and stage(spark, odd.limit(0), "").count() == 0, name
         if name != "tokenization":
             assert made.columns == odd.columns
+
+
+def test_numerals_are_no_letters():
+    assert [language.plain(text) for text in ("½", "② ²", "Ⅷ 12_3", "Été 2")] == [b"", b"", b"", "été".encode()]
