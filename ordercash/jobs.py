@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,11 @@ from ordercash.operators import (
     credit_sources,
     documents,
     duplicates,
+    family_tree,
+    forecast,
     ledger,
     parties,
+    payers,
     products,
     schedule,
     settlement,
@@ -41,13 +45,17 @@ from ordercash.plans.report_totals import report_totals as totals_of_report
 from ordercash.session import output_dir
 from ordercash.sources.published import publish, read_published
 from ordercash.sources.snapshot import load_snapshot
-from ordercash.sources.tables import Tables, load_tables
+from ordercash.sources.tables import Tables, load_tables, table_path
+from ordercash.sources.working import materialise
+from ordercash.streaming import overdue
 
 YEAR = 2024
 STRUCTURE = 1000
 USER = 1
 BACKLOG_DATE = dt.datetime(2026, 9, 30)
 BATCH_YEARS = tuple(range(2019, 2027))
+FORECAST_YEAR = 2025
+OVERLAP_MONTHS = (dt.date(2026, 1, 1), dt.date(2026, 12, 31))
 
 
 def _tables(spark: SparkSession, source: str) -> Tables:
@@ -445,6 +453,34 @@ def billing_delay_curve(spark: SparkSession, source: str, as_of: dt.datetime = B
     return schedule.billing_delay_curve(_tables(spark, source), as_of)
 
 
+def schedule_forecast(spark: SparkSession, source: str, year: int = FORECAST_YEAR) -> DataFrame:
+    """Forecast and actual scheduled amount of each unit for every month of a year."""
+    return forecast.schedule_forecast(_tables(spark, source), year)
+
+
+def family_tree_totals(spark: SparkSession, source: str) -> DataFrame:
+    """The all-years ledger per product family, with everything below each family."""
+    return family_tree.family_tree_totals(_tables(spark, source))
+
+
+def payer_overlap(spark: SparkSession, source: str, first: dt.date = OVERLAP_MONTHS[0], last: dt.date = OVERLAP_MONTHS[1]) -> DataFrame:
+    """Estimated number of payers that each two units share, from stored summaries of their months."""
+    summaries = materialise(payers.payer_summaries(_tables(spark, source)), "payer-summaries")
+    return payers.payer_overlap(summaries, first, last)
+
+
+def overdue_alerts(spark: SparkSession, source: str, before: dt.datetime = BACKLOG_DATE, output: str | None = None) -> DataFrame:
+    """Instalments that passed their due date without an invoice, from the stream of their events.
+
+    With ``output``, a later run goes on from there and only reads the files that are new.
+    """
+    store = output.rstrip("/") if output else f"{output_dir(spark, 'overdue_alerts')}/{uuid.uuid4().hex}"
+    landing = table_path(source, "{instalment_event}")  # streams read a single file only through a pattern
+    for stream in overdue.start_overdue_alerts(spark, landing, store):
+        stream.awaitTermination()
+    return overdue.overdue_alerts(spark, store, before)
+
+
 # Reports.
 
 def orders_in_scope(spark: SparkSession, source: str, year: int = YEAR, structure_id: int | None = STRUCTURE,

@@ -90,6 +90,14 @@ def resolve_parties_sql() -> str:
     return sql("resolve_parties", party_profile=Raw(sql("party_profile")))
 
 
+def family_tree_totals_sql() -> str:
+    return _rollup("family_tree_totals")
+
+
+def overdue_alerts_sql(before: dt.datetime) -> str:
+    return reference_sql("ordercash.streaming", "overdue_alerts", before=_moment(before))
+
+
 def _moment(when: dt.datetime) -> Raw:
     return Raw(f"TIMESTAMP '{when:%Y-%m-%d %H:%M:%S}'")
 

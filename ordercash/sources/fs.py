@@ -49,14 +49,28 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """Paths of the data files of a table: ``path`` itself, or all files below it that are not hidden."""
+def data_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, length, modification time) of a table's data files: ``path`` itself, or all below it that are not hidden."""
     fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p) or fs.getFileStatus(p).isFile():
-        return [path]
+    if not fs.exists(p):
+        return [(path, 0, 0)]
     found, files = [], fs.listFiles(p, True)
     while files.hasNext():
         file = files.next()
         if not file.getPath().getName().startswith(("_", ".")) and file.getLen():
-            found.append(file.getPath().toString())
+            found.append((file.getPath().toString(), int(file.getLen()), int(file.getModificationTime())))
     return sorted(found)
+
+
+def parquet_layout(spark: SparkSession, file: str) -> tuple[str, str | None]:
+    """The columns that a Parquet file's footer declares, as text, and Spark's own note of them if it has one."""
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
+        jvm.org.apache.hadoop.fs.Path(file), spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        footer = reader.getFileMetaData()
+        return footer.getSchema().toString(), footer.getKeyValueMetaData().get("org.apache.spark.sql.parquet.row.metadata")
+    finally:
+        reader.close()

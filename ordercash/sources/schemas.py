@@ -135,6 +135,16 @@ DRAFT_LINE = _struct(
     ("total", MONEY),
 )
 
+# Arrives as a stream of appended rows.
+INSTALMENT_EVENT = _struct(
+    ("event_id", LongType()),
+    ("instalment_id", LongType()),
+    ("kind", StringType()),
+    ("due_at", TimestampNTZType()),
+    ("happened_at", TimestampNTZType()),
+    ("arrived_at", TimestampNTZType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "trade_doc": TRADE_DOC,
     "trade_line": TRADE_LINE,

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordercash.sources.fs import data_files, fingerprint
+from ordercash.sources.fs import data_files, fingerprint, parquet_layout
 from ordercash.sources.schemas import PENDING_SCHEMAS, REFERENCE_TABLES, SCHEMAS
 
-# Files already checked against their declared schema, and reference-table row
+# Tables and files already checked against their declared schema, and reference-table row
 # counts, keyed by file fingerprint: a file that changes is checked again.
 _CHECKED: set[tuple] = set()
 _ROW_COUNTS: dict[tuple, int] = {}
@@ -52,17 +52,20 @@ def read_table(spark: SparkSession, path: str, schema: StructType, check: bool =
 def check_files(spark: SparkSession, path: str, schema: StructType) -> None:
     """Fail unless every data file of the table declares ``schema``.
 
-    Spark would fill a column that one file lacks with NULLs, and amounts would vanish. Executors read the
-    footers, several files at a time.
+    Spark would fill a column that one file lacks with NULLs, and amounts would vanish. Files mostly have the
+    same footer, so Spark infers the columns of one file for each footer that differs. A table that gains files
+    has only these checked.
     """
-
-    def shape(file: str) -> tuple[str, list[tuple[str, str]]]:
-        return file, _shape(spark.read.parquet(file).schema)
-
+    expected = _shape(schema)
+    new = [file for file in data_files(spark, path) if (file, tuple(expected)) not in _CHECKED]
     with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-        for file, found in pool.map(shape, data_files(spark, path)):
-            if found != _shape(schema):
-                raise SchemaMismatch(f"{file}: expected {_shape(schema)}, found {found}")
+        footers = pool.map(lambda file: parquet_layout(spark, file[0]), new)
+        examples = {layout: file for file, layout in zip(new, footers)}
+    for file, *_ in examples.values():
+        found = _shape(spark.read.parquet(file).schema)
+        if found != expected:
+            raise SchemaMismatch(f"{file}: expected {expected}, found {found}")
+    _CHECKED.update((file, tuple(expected)) for file in new)
 
 
 class Tables:

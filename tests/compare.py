@@ -11,7 +11,7 @@ import duckdb
 
 TABLE_NAMES = (
     "trade_doc", "trade_line", "instalment", "attribute_value", "doc_link", "party",
-    "org_unit", "product", "family", "course", "place", "code_list",
+    "org_unit", "product", "family", "course", "place", "code_list", "instalment_event",
 )
 
 

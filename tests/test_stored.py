@@ -150,6 +150,20 @@ def test_one_file_without_a_column_fails_the_read(spark, scratch):
         read_table(spark, f"{scratch}/lines", TRADE_LINE)
 
 
+def test_many_files_are_checked_in_one_job(spark, scratch):
+    rows = spark.createDataFrame([(i, 2, None, 3, None) for i in range(40)], TRADE_LINE)
+    rows.repartition(40).write.parquet(f"{scratch}/lines")
+    context = spark.sparkContext
+    context.setJobGroup("check", "")
+    read_table(spark, f"{scratch}/lines", TRADE_LINE)
+    context.setJobGroup("append", "")
+    rows.repartition(5).write.mode("append").parquet(f"{scratch}/lines")
+    context.setJobGroup("again", "")
+    read_table(spark, f"{scratch}/lines", TRADE_LINE)
+    context.setJobGroup("other", "")
+    assert [len(context.statusTracker().getJobIdsForGroup(group)) for group in ("check", "again")] == [1, 1]
+
+
 def test_validation_rules(spark):
     from ordercash.operators.validation import source_validation
 
