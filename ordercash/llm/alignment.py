@@ -37,6 +37,8 @@ CUT = re.compile(r"(?<=\S) (?!\Z)")
 KEPT, LONG = 300_000, 100
 #: The most pairs that are sent to every executor.
 FREQUENT = 200_000
+#: Stands for a piece of which nothing is known yet.
+NEW = ()
 
 Groups = list[tuple[slice, slice]]
 
@@ -46,27 +48,29 @@ def align(ends_a: list[int], ends_b: list[int]) -> Groups:
     groups, todo = [], [(0, len(ends_a), 0, len(ends_b))]
     while todo:
         a, to_a, b, to_b = todo.pop()
-        if to_a - a == 1 or to_b - b == 1:
-            groups.append((slice(a, to_a), slice(b, to_b)))
-            continue
-        middle = (a + to_a - 1) // 2
-        for i in _outwards(a, middle, to_a - 1):
+        if to_a - a > 1 and to_b - b > 1:
+            i = (a + to_a - 1) // 2
             j = bisect_left(ends_b, ends_a[i], b, to_b - 1)
-            if j < to_b - 1 and ends_b[j] == ends_a[i]:
-                todo += (i + 1, to_a, j + 1, to_b), (a, i + 1, b, j + 1)
-                break
-        else:
-            groups.append((slice(a, to_a), slice(b, to_b)))
+            if j == to_b - 1 or ends_b[j] != ends_a[i]:
+                i, j = _nearest_cut(ends_a, ends_b, (a, to_a, b, to_b), i)
+            if j >= 0:
+                todo.append((i + 1, to_a, j + 1, to_b))
+                todo.append((a, i + 1, b, j + 1))
+                continue
+        groups.append((slice(a, to_a), slice(b, to_b)))
     return groups
 
 
-def _outwards(first: int, middle: int, last: int) -> Iterator[int]:
-    """The numbers from ``first`` to before ``last``, those near ``middle`` first."""
-    for distance in range(last - first):
-        if middle - distance >= first:
-            yield middle - distance
-        if distance and middle + distance < last:
-            yield middle + distance
+def _nearest_cut(ends_a: list[int], ends_b: list[int], interval: tuple[int, int, int, int], middle: int) -> tuple[int, int]:
+    """The tokens before the cut nearest to A's token ``middle``, which is not before one; (-1, -1) without a cut."""
+    a, to_a, b, to_b = interval
+    for distance in range(1, to_a - a):
+        for i in (middle - distance, middle + distance):
+            if a <= i < to_a - 1:
+                j = bisect_left(ends_b, ends_a[i], b, to_b - 1)
+                if j < to_b - 1 and ends_b[j] == ends_a[i]:
+                    return i, j
+    return -1, -1
 
 
 class Aligner(dict):
@@ -82,25 +86,36 @@ class Aligner(dict):
         self.a.no_padding()
         self.a.encode_special_tokens = True
         letter = byte_letters()
-        self.labels_a = {i: bytes(letter.get(c, 0) for c in token) for token, i in self.a.get_vocab().items()}
+        vocabulary_a = self.a.get_vocab()
+        self.labels_a = [b""] * (max(vocabulary_a.values()) + 1)
+        for token, i in vocabulary_a.items():
+            self.labels_a[i] = bytes(letter.get(c, 0) for c in token)
         self.labels_b = [
             bytes((int(piece[3:5], 16),)) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
         ]
+        self.written = [str(i) for i in range(max(len(self.labels_a), len(self.labels_b)))]
 
     def _piece(self, text: str, a: list[int], b: list[int]) -> tuple | None:
         labels_a, labels_b = [self.labels_a[i] for i in a], [self.labels_b[i] for i in b]
         if not b"".join(labels_a) == b"".join(labels_b) == b" " + text.encode():
             return None
         groups = align(list(accumulate(map(len, labels_a))), list(accumulate(map(len, labels_b))))
-        written = ";".join([",".join(map(str, a[i])) + "|" + ",".join(map(str, b[j])) for i, j in groups])
-        links = array("q", [x << 32 | y for i, j in groups for x in a[i] for y in b[j]])
-        return written, links.tobytes(), len(a), len(b), len(groups)
+        name = self.written
+        if len(a) == len(b) == len(groups):  # each token has its own group, as in most pieces
+            written = [f"{name[x]}|{name[y]}" for x, y in zip(a, b)]
+            return ";".join(written), array("q", [x << 32 | y for x, y in zip(a, b)]).tobytes(), len(a), len(b), len(a)
+        written, links = [], array("q")
+        for i, j in groups:
+            x, y = a[i], b[j]
+            written.append(",".join([name[k] for k in x]) + "|" + ",".join([name[k] for k in y]))
+            links.extend([k << 32 | m for k in x for m in y])
+        return ";".join(written), links.tobytes(), len(a), len(b), len(groups)
 
     def _learn(self, pieces: set[str]) -> dict[str, tuple | None]:
         """What is to be known of new pieces; short ones are kept."""
         new = list(pieces)
-        a = self.a.encode_batch([" " + piece for piece in new], add_special_tokens=False)
+        a = self.a.encode_batch_fast([" " + piece for piece in new], add_special_tokens=False)
         b = self.b.encode(new, num_threads=1)
         found = {piece: self._piece(piece, x.ids, y) for piece, x, y in zip(new, a, b, strict=True)}
         if len(self) + len(found) > KEPT:
@@ -111,9 +126,10 @@ class Aligner(dict):
     def align_texts(self, texts: list[str]) -> Iterator[tuple]:
         """``groups``, ``links``, ``times``, ``n_a``, ``n_b`` and ``n_groups`` of each text."""
         cut = [CUT.split(text) if text else [] for text in texts]
-        new = self._learn({piece for pieces in cut for piece in pieces if piece not in self})
-        for pieces in cut:
-            known = [self.get(piece) or new.get(piece) for piece in pieces]
+        found = [[self.get(piece, NEW) for piece in pieces] for pieces in cut]
+        new = self._learn({piece for pieces, known in zip(cut, found) for piece, what in zip(pieces, known) if what is NEW})
+        for pieces, known in zip(cut, found):
+            known = [new[piece] if what is NEW else what for piece, what in zip(pieces, known)]
             if not known or None in known:
                 yield "", [], [], 0, 0, 0
                 continue
