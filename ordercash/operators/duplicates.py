@@ -75,10 +75,15 @@ def _without_some(name: Column) -> Column:
 
 def close_names(names: DataFrame) -> DataFrame:
     """Pairs of different close names, ``name`` before ``other``, and their ``edits``; both of the same ``is_company``."""
-    listed = names.select("is_company", "name", F.explode(_without_some(F.col("name"))).alias("left"))
-    met = listed.join(listed.withColumnRenamed("name", "other"), ["is_company", "left"]).filter("name < other")
+    numbered = names.withColumn("id", F.xxhash64("is_company", "name"))
+    listed = numbered.select("id", F.explode(_without_some(F.col("name"))).alias("left"))
+    # Some names are listed under hundreds of texts, so the list is far longer than the table it is estimated from: never broadcast it.
+    a, b = listed.alias("a").hint("merge"), listed.alias("b")
+    met = a.join(b, (F.col("a.left") == F.col("b.left")) & (F.col("a.id") < F.col("b.id"))).select("a.id", F.col("b.id").alias("other_id")).distinct()
+    others = numbered.select("is_company", F.col("name").alias("other"), F.col("id").alias("other_id"))
+    both = met.join(numbered, "id").join(others, ["other_id", "is_company"])
+    pairs = both.select("is_company", F.least("name", "other").alias("name"), F.greatest("name", "other").alias("other"))
     allowed = changes_allowed(F.least(F.length("name"), F.length("other")))
-    pairs = met.select("is_company", "name", "other").distinct()
     return pairs.withColumn("edits", F.levenshtein("name", "other", 2)).filter(F.col("edits").between(0, allowed))
 
 

@@ -6,7 +6,7 @@ from itertools import combinations
 from random import Random
 
 from builders import tables
-from ordercash.operators.duplicates import party_duplicates
+from ordercash.operators.duplicates import close_names, party_duplicates
 
 
 def company(party_id, name, siret=None):
@@ -68,3 +68,12 @@ def test_pairs_equal_a_comparison_of_all(spark):
         if (edits := distance(a, b)) <= (shorter >= 10) + (shorter >= 20) and shorter:
             want.add((i, j, False, edits))
     assert found(spark, [company(i, name) for i, name in enumerate(names)]) == want
+
+
+def test_lists_of_shortened_names_are_never_broadcast(spark, scratch):
+    rows = [(True, "etablissements du nord"), (True, "etablissement du nord"), (False, "quite another person")]
+    spark.createDataFrame(rows, "is_company boolean, name string").write.parquet(f"{scratch}/names")
+    close = close_names(spark.read.parquet(f"{scratch}/names"))
+    broadcasts = close._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[1:]
+    assert [tuple(r) for r in close.collect()] == [(True, "etablissement du nord", "etablissements du nord", 1)]
+    assert not any("Generate explode" in part.split("Exchange")[0].split("BroadcastHashJoin")[0] for part in broadcasts)
