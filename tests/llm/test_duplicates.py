@@ -90,3 +90,19 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     found = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "x long, y long")).collect()}
     assert found == {i: 0 for i in range(1, 41)} | {101: 100}
+
+
+def test_texts_that_quote_one_passage_are_no_candidates(spark):
+    """Each set has ten n-grams of its own and one that all have; two of them share all but one."""
+    rows = [(gram, i, 50, 3) for i in range(100) for gram in (-1, *range(100 * i + 1, 100 * i + 11))]
+    rows += [(gram, 1000, 50, 3) for gram in (-1, *range(1, 10))]
+    links = similar_texts.candidate_links(spark.createDataFrame(rows, "gram long, set_id long, n int, need int"))
+    assert [tuple(r) for r in links.collect()] == [(0, 1000)]
+
+
+def test_texts_with_nothing_but_frequent_ngrams_are_candidates(spark):
+    """Sets of a similar size meet, and much larger ones that quote them don't."""
+    rows = [(gram, i, 10, 2) for i in range(30) for gram in (-1, -2, -3)]
+    rows += [(gram, i, 900, 29) for i in range(30, 60) for gram in (-1, -2, -3)]
+    links = similar_texts.candidate_links(spark.createDataFrame(rows, "gram long, set_id long, n int, need int"))
+    assert {r[1] for r in links.collect()} == set(range(30))
