@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
-from ordercash.llm import exact_dedup, similar_texts
+import pytest
+from pyspark.sql import functions as F
+
+from ordercash.llm import exact_dedup, similar_texts, store
 from ordercash.operators.components import components
 
 
@@ -86,6 +89,27 @@ def test_different_texts_under_one_id_stay(spark):
     assert sorted(left) == sorted([text, "quite another one", "and a third", "last"])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_rows_without_a_match_stay_in_their_partition(spark, monkeypatch, how):
+    monkeypatch.setattr(store, "BROADCAST_ROWS", 5)
+    rows = spark.range(0, 4000, 1, 7).selectExpr("nullif(id, 9) key", "id", "spark_partition_id() part")
+    few = spark.createDataFrame([(i, -i) for i in range(0, 400, 10)] + [(20, 1), (-5, 0), (None, 7)], "_key long, other long")
+    found = store.join_few(rows, F.col("key"), few, how)
+    plain = rows.join(few, F.col("key").eqNullSafe(F.col("_key")), how)
+    assert sorted(map(str, found.collect())) == sorted(map(str, plain.collect()))
+    if how != "inner":
+        moved = found.filter("id >= 400").groupBy((F.spark_partition_id() - F.col("part")).alias("by")).count()
+        assert moved.agg(F.max("count")).first()[0] > 0.85 * 3600
+
+
+def test_large_results_drop_the_same_texts(spark, monkeypatch):
+    docs = spark.createDataFrame(_near_copies(), "doc_id long, text string")
+    docs = docs.union(docs.selectExpr("doc_id + 1000", "text"))
+    want = [sorted(map(tuple, drop(docs).collect())) for drop in (similar_texts.drop_similar, exact_dedup.drop_copies)]
+    monkeypatch.setattr(store, "BROADCAST_ROWS", 2)
+    assert [sorted(map(tuple, drop(docs).collect())) for drop in (similar_texts.drop_similar, exact_dedup.drop_copies)] == want
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     found = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "x long, y long")).collect()}
