@@ -41,3 +41,11 @@ def test_broken_tokens_decode_to_replacement_characters(spark, vocabulary):
     half = Tokenizer.from_file(vocabulary).encode("😀", add_special_tokens=False).ids[:1]
     rows = spark.createDataFrame([(half,), (None,), ([10**6],)], "ids array<int>")
     assert [r["text"] for r in bpe.decode_documents(rows, vocabulary).collect()] == ["�", "", ""]
+
+
+def test_single_words_are_remembered_once(vocabulary):
+    automaton = bpe.compiled(open(vocabulary, encoding="utf-8").read())
+    encoder, counter = bpe.Encoder(automaton), token_counts.Counter(automaton)
+    text = "see the old things, won't we"
+    encoder.encode(text), counter.count(text)
+    assert set(encoder.words) == set(counter.words) == {"see", " things", ",", " won", "'t"}
