@@ -19,14 +19,15 @@ them: several credit lines multiply the scheduled, invoiced and
 paid base by ``k``, and ``n`` counts only the requested year's instalments,
 so a line billing two years is counted in full in each.
 
-Plan shape: instalments of the year are joined to live order lines, then
-pre-aggregated to (year, order, invoice line) pairs *before* the invoice side
-is joined, so a heavily billed invoice line reaches the invoice join as a few
-pair rows instead of all its instalments. Uninvoiced instalments (NULL link)
-are split off before any join on the link, so their shared NULL key never
-lands in one shuffle partition. ``n`` is a grouped sum over the pairs of one
-invoice line and year, joined back: a line that bills very many orders is
-folded before the shuffle, and the join can be split.
+Plan shape: instalments of the year are joined to live order lines and folded
+there to one row per order line, year and invoice line, *before* the invoice
+side is joined, so a heavily billed invoice line reaches the invoice join as a
+few rows instead of all its instalments. These rows are exchanged once, by
+invoice line; the sums per order and the invoice join both use that exchange.
+Uninvoiced instalments (NULL link) are split off before any join on the link,
+so their shared NULL key never lands in one shuffle partition. ``n`` is counted
+apart, folded before its shuffle, and joined as one row per invoice line that
+holds the count of each year: the wide rows need no second exchange by year.
 """
 
 from __future__ import annotations
@@ -187,6 +188,16 @@ def coverage_single(t: Tables, year: int, structure_id: int | None = None, codes
     return coverage(t, year, structure_id, codes).where(F.col("n") == 1)
 
 
+def _counts_by_year(linked: DataFrame) -> DataFrame:
+    """``n`` of each invoice line as a map from fiscal year to count: (invoice_line_id, n_by_year)."""
+    counts = linked.groupBy("invoice_line_id", "fiscal_year").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        counts.repartition("invoice_line_id")
+        .groupBy("invoice_line_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("fiscal_year", "n"))).alias("n_by_year"))
+    )
+
+
 def ledger_detail(t: Tables, years: Iterable[int] | None = None, codes: Codes = CODES,
                   scoped: DataFrame | None = None, structure_id: int | None = None) -> DataFrame:
     """Ledger rows of the given years (all years when None).
@@ -215,14 +226,17 @@ def ledger_detail(t: Tables, years: Iterable[int] | None = None, codes: Codes =
     if structure_id is not None:
         unlinked = unlinked.where(F.col("order_structure_id") == structure_id)
 
+    pair = ["fiscal_year", "order_id", "order_structure_id", "invoice_line_id"]
     pairs = (
-        linked.groupBy("fiscal_year", "order_id", "order_structure_id", "invoice_line_id")
+        linked.groupBy("order_line_id", *pair)
         .agg(F.count(one).alias("m"), F.sum("amount").alias("A"))
-        .join(facts, "invoice_line_id")
+        .repartition("invoice_line_id")
+        .groupBy(*pair)
+        .agg(F.sum("m").alias("m"), F.sum("A").alias("A"))
     )
-    per_line = pairs.groupBy("invoice_line_id", "fiscal_year").agg(F.sum("m").alias("n"))
+    billed = pairs.join(facts, "invoice_line_id").join(_counts_by_year(linked), "invoice_line_id")
     m, n, k, L = (F.col(c) for c in ("m", "n", "k", "L"))
-    invoiced = pairs.join(per_line, ["invoice_line_id", "fiscal_year"]).select(
+    invoiced = billed.withColumn("n", F.col("n_by_year")[F.col("fiscal_year")]).select(
         "fiscal_year",
         "order_id",
         "order_structure_id",

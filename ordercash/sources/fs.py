@@ -49,6 +49,21 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
 
 
+def move_files(spark: SparkSession, source: str, target: str, prefix: str) -> None:
+    """Move the data files of the finished write ``source`` into ``target``, made if missing, with ``prefix`` before their names.
+
+    A stream that reads ``target`` sees each file whole or not at all.
+    """
+    fs, to = _fs_and_path(spark, target)
+    fs.mkdirs(to)
+    for name in children(spark, source):
+        if not name.startswith(("_", ".")):
+            _, file = _fs_and_path(spark, f"{source}/{name}")
+            _, moved = _fs_and_path(spark, f"{target}/{prefix}{name}")
+            if not fs.rename(file, moved):
+                raise OSError(f"{file} could not be moved to {moved}")
+
+
 def data_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """(path, length, modification time) of a table's data files: ``path`` itself, or all below it that are not hidden."""
     fs, p = _fs_and_path(spark, path)

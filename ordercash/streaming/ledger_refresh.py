@@ -4,11 +4,13 @@ The three tables arrive as Structured Streaming file sources of appended rows.
 They are merged into one tagged stream so that every micro-batch sees the new
 rows of all three at once, and ``foreachBatch`` then:
 
-1. writes the batch's rows under ``base/<table>/epoch=<batch id>``; a batch that
-   is replayed after a failure rewrites its own folder, so no row is counted twice;
+1. writes the columns of the batch's rows that the ledger reads under
+   ``base/<table>/epoch=<batch id>``; a batch that is replayed after a failure
+   rewrites its own folder, so no row is counted twice;
 2. finds the fiscal years the new rows touch: years of new instalments, and of
    existing instalments on any line the batch adds, corrects with a credit, or
-   whose document gains a header or a line (its line count changes);
+   whose document gains a header or a line (its line count changes). Only
+   instalments of years not yet found are searched, and most often few are left;
 3. recomputes the ledger of those years from the accumulated tables and
    replaces those years of the stored ledger in one step.
 
@@ -32,7 +34,12 @@ from ordercash.sources.published import is_published
 from ordercash.sources.schemas import SCHEMAS
 from ordercash.sources.tables import Tables
 
-STREAMED = ("trade_doc", "trade_line", "instalment")
+#: The streamed tables and the columns of each that the ledger is computed from.
+STREAMED = {
+    "trade_doc": ("doc_id", "doc_type", "status_id", "structure_id", "paid"),
+    "trade_line": ("line_id", "doc_id", "source_line_id", "total"),
+    "instalment": ("instalment_id", "order_line_id", "invoice_line_id", "amount", "starts_at", "due_at"),
+}
 
 
 def appended_rows(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -53,33 +60,41 @@ def appended_rows(spark: SparkSession, landing_root: str, max_files_per_trigger:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _base_tables(spark: SparkSession, store_root: str) -> dict[str, DataFrame]:
+def _stored_rows(spark: SparkSession, store_root: str, epoch: int | None = None) -> dict[str, DataFrame]:
+    """The accumulated rows of each streamed table, or only those of one batch."""
+    part = "" if epoch is None else f"/epoch={epoch}"
     return {
-        name: spark.read.schema(SCHEMAS[name]).parquet(f"{store_root}/base/{name}").select(*SCHEMAS[name].fieldNames())
-        for name in STREAMED
+        name: spark.read.schema(SCHEMAS[name]).parquet(f"{store_root}/base/{name}{part}").select(*columns)
+        for name, columns in STREAMED.items()
     }
 
 
-def touched_years(base: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
-    """Distinct fiscal years whose ledger the ``new`` rows can change, given all rows in ``base``."""
+def touched_years(base: dict[str, DataFrame], new: dict[str, DataFrame]) -> list[int]:
+    """The fiscal years whose ledger the ``new`` rows can change, given all rows in ``base``."""
+    year = fiscal_year("starts_at", "due_at").alias("fiscal_year")
     new_lines = new["trade_line"]
     docs = new["trade_doc"].select("doc_id").unionByName(new_lines.select("doc_id"))
-    lines = (
-        new_lines.select("line_id")
-        .unionByName(new_lines.where(F.col("source_line_id").isNotNull()).select(F.col("source_line_id").alias("line_id")))
-        .unionByName(base["trade_line"].join(docs, "doc_id", "left_semi").select("line_id"))
-        .distinct()
-    )
-    inst = base["instalment"]
-    by_order_line = inst.join(lines.withColumnRenamed("line_id", "order_line_id"), "order_line_id", "left_semi")
-    by_invoice_line = inst.join(lines.withColumnRenamed("line_id", "invoice_line_id"), "invoice_line_id", "left_semi")
-    touched = new["instalment"].unionByName(by_order_line).unionByName(by_invoice_line)
-    return (
-        touched.select(fiscal_year("starts_at", "due_at").alias("fiscal_year"))
-        .where(F.col("fiscal_year").isNotNull())
-        .distinct()
+    corrected = new_lines.where(F.col("source_line_id").isNotNull()).select(F.col("source_line_id").alias("line_id"))
+    changed_lines = (
+        new_lines.select("line_id").unionByName(corrected),
+        base["trade_line"].join(docs, "doc_id", "left_semi").select("line_id"),
     )
 
+    def years_of(rows: DataFrame) -> set[int]:
+        return {r["fiscal_year"] for r in rows.select("fiscal_year").where(F.col("fiscal_year").isNotNull()).distinct().collect()}
+
+    years = years_of(new["instalment"].select(year))
+    dated = base["instalment"].select("order_line_id", "invoice_line_id", year)
+    for lines in changed_lines:
+        others = dated.where(F.col("fiscal_year").isNotNull() & ~F.col("fiscal_year").isin(*years))
+        if others.isEmpty():
+            break
+        links = others.select("fiscal_year", F.col("order_line_id").alias("line_id")).unionByName(
+            others.where(F.col("invoice_line_id").isNotNull()).select("fiscal_year", F.col("invoice_line_id").alias("line_id"))
+        )
+        years |= years_of(links.join(lines, "line_id", "left_semi"))
+    return sorted(years)
+
 
 class LedgerRefresh:
     """The ``foreachBatch`` handler that applies one micro-batch to the stored ledger."""
@@ -94,19 +109,15 @@ class LedgerRefresh:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        for name in STREAMED:
-            rows = batch.where(F.col("table_name") == name).select(f"{name}.*")
+        for name, columns in STREAMED.items():
+            rows = batch.where(F.col("table_name") == name).select(*(f"{name}.{c}" for c in columns))
             rows.write.mode("overwrite").parquet(f"{self.store_root}/base/{name}/epoch={batch_id}")
-        new = {
-            name: spark.read.schema(SCHEMAS[name]).parquet(f"{self.store_root}/base/{name}/epoch={batch_id}")
-            for name in STREAMED
-        }
-        base = _base_tables(spark, self.store_root)
+        base = _stored_rows(spark, self.store_root)
         tables = Tables(spark, frames=base)
         if not is_published(spark, self.ledger_folder):
             store_ledger(tables, self.ledger_folder, None, self.codes)
             return
-        years = sorted(int(r["fiscal_year"]) for r in touched_years(base, new).collect())
+        years = touched_years(base, _stored_rows(spark, self.store_root, batch_id))
         if years:
             store_ledger(tables, self.ledger_folder, years, self.codes)
 
@@ -117,7 +128,7 @@ def start_ledger_refresh(spark: SparkSession, landing_root: str, store_root: str
     """Start the refresh stream; with ``available_now`` it stops once every landed file is applied.
 
     ``landing_root`` holds one folder per streamed table that producers append
-    Parquet files to; ``store_root`` keeps the accumulated rows and the ledger;
+    Parquet files to; ``store_root`` keeps what the ledger needs of all rows so far, and the ledger;
     ``checkpoint`` records the stream's progress.
     """
     handler = LedgerRefresh(store_root, codes)

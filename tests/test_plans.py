@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from builders import base_rows, tables
 from ordercash.operators import ledger
 from ordercash.plans import report
 from ordercash.sources.tables import load_tables
@@ -42,3 +45,14 @@ def test_report_reads_attributes_and_links_once(spark, data_dir):
     relations = [row for row in plan.splitlines() if "Relation [" in row]
     assert sum("attribute_id#" in row for row in relations) == 1
     assert sum("link_type#" in row for row in relations) == 1
+
+
+def test_ledger_exchanges_billed_rows_by_line_only(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # tables too large to broadcast
+    try:
+        plan = _plan(ledger.ledger_all_years(tables(spark, base_rows())))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # By line and year go the bare counts alone.
+    assert len(re.findall(r"Exchange hashpartitioning\(invoice_line_id#\d+L, fiscal_year#\d+, ", plan)) == 1
